@@ -66,3 +66,16 @@ def time_key(ts: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` with a trailing ``:00`` second dropped, the way
     result keys spell a window start (``10s2029-04-03T08:15``)."""
     return F.regexp_replace(F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss"), ":00$", "")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 of a zone-less time (zone independent)."""
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+
+
+def ntz_from_seconds(seconds: Column | str) -> Column:
+    """Inverse of :func:`ntz_seconds`."""
+    return F.timestamp_add("SECOND", _col(seconds), F.lit(_EPOCH).cast("timestamp_ntz"))

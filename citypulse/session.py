@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 #: Settings every job expects: event times are zone-less, so the session zone
@@ -14,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -27,20 +31,28 @@ def build_session(master: str | None = None, app_name: str = "citypulse", conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder of the cluster.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Return the shared folder for checkpoints and intermediate tables.
 
-    The folder named by ``spark.checkpoint.dir`` is used when set.  Only when it
-    is unset (as in a local test session) is ``fallback`` installed as the
-    checkpoint folder; without either a ``RuntimeError`` is raised, because a
-    machine-local folder would not survive the loss of an executor.
+    The folder named by ``spark.checkpoint.dir`` (or already installed on the
+    context) is used.  Only a local-mode session without one gets a fresh
+    temporary folder, since there every task runs on this machine; on a
+    cluster a missing setting is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return sc.getCheckpointDir() or current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="citypulse-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared checkpoint folder."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex}"

@@ -45,7 +45,7 @@ def canonical_rows(rows, columns, json_columns=(), unordered_columns=()):
     for r in rows:
         rec = []
         for c, v in zip(columns, r):
-            if c in json_columns and v is not None:
+            if c in json_columns and isinstance(v, str):
                 v = json.loads(v)
             v = _norm(v)
             if c in unordered_columns and isinstance(v, list):
