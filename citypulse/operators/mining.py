@@ -166,15 +166,17 @@ def association_rules(
     themselves on the sorted item array, so nothing is collected.
     """
     keys = [group_col] if group_col else []
-    conf = F.col(min_confidence) if isinstance(min_confidence, str) else F.lit(float(min_confidence))
-    extra = [min_confidence] if isinstance(min_confidence, str) else []
-    big = itemsets.where(F.size("items") >= 2).select(*keys, *extra, "items", "freq", F.explode("items").alias("c"))
+    if isinstance(min_confidence, str):
+        source = itemsets.withColumnRenamed(min_confidence, "_min_conf")
+    else:
+        source = itemsets.withColumn("_min_conf", F.lit(float(min_confidence)))
+    big = source.where(F.size("items") >= 2).select(*keys, "_min_conf", "items", "freq", F.explode("items").alias("c"))
     big = big.withColumn("antecedent", F.array_sort(F.array_except("items", F.array("c"))))
     ante = itemsets.select(*keys, F.col("items").alias("antecedent"), F.col("freq").alias("ante_freq"))
     rules = big.join(ante, [*keys, "antecedent"]).withColumn(
         "confidence", F.col("freq").cast("double") / F.col("ante_freq").cast("double")
     )
-    rules = rules.where(F.col("confidence") >= conf)
+    rules = rules.where(F.col("confidence") >= F.col("_min_conf"))
     return rules.select(*keys, "antecedent", F.array("c").alias("consequent"), "confidence", "freq")
 
 
