@@ -23,6 +23,10 @@ JSON_COLUMNS = {
 }
 
 
+#: JSON arrays whose element order is free.
+UNORDERED_COLUMNS = {name: ("data",) for name in ["mine_patterns", "itemset_documents", "rule_documents"]}
+
+
 def jobs_with_sql():
     modules = [importlib.import_module(f"citypulse.plans.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
     found = {}

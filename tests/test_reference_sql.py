@@ -7,7 +7,7 @@ import pytest
 
 from citypulse.plans import sql
 from tests.oracle import assert_same, duckdb_over
-from tests.registry import JSON_COLUMNS, jobs_with_sql
+from tests.registry import JSON_COLUMNS, UNORDERED_COLUMNS, jobs_with_sql
 
 JOBS = jobs_with_sql()
 FOLDERS = ["sf0.01", "odd"]
@@ -32,4 +32,10 @@ def test_every_sql_has_a_job():
 def test_job_matches_sql(spark, data_root, connections, folder, name):
     tables = _folder(data_root, folder)
     df = JOBS[name](spark, tables)
-    assert_same(df, connections[folder], sql.load(name), json_columns=JSON_COLUMNS.get(name, ()))
+    assert_same(
+        df,
+        connections[folder],
+        sql.load(name),
+        json_columns=JSON_COLUMNS.get(name, ()),
+        unordered_columns=UNORDERED_COLUMNS.get(name, ()),
+    )
