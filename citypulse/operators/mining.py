@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citypulse.session import checkpoint_dir
+
 #: Support of hourly and on-request mining.
 DEFAULT_SUPPORT = 0.05
 #: Confidence of all rule mining.
@@ -94,6 +96,101 @@ def frequent_itemsets(
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df``, computing it once: it is cached for the
+    count that materialises it, and the checkpoint is written from the cache."""
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
+def closed_itemsets(
+    baskets: DataFrame,
+    support: float,
+    key_col: str = "user_id",
+    items_col: str = "items",
+) -> DataFrame:
+    """All closed frequent itemsets of one set of baskets: ``(items, freq)``.
+
+    A frequent set is closed when no superset lies in the same baskets.  The
+    closed sets are a lossless summary of all frequent sets: a set is
+    frequent exactly when it lies inside some closed set, and its frequency
+    is the greatest frequency among the closed sets holding it.  Where many
+    users share long runs of cells, listing every frequent set is impossible
+    (a basket with 100 frequent items has 2^100 subsets) while the closed sets
+    stay few.
+
+    The enumeration is LCM's prefix-preserving closure extension, run one
+    tree level at a time.  A candidate is a closed parent ``P`` plus an item
+    ``e`` above the item that created ``P``; its baskets are kept in long form
+    ``(path, key)``.  Per level, one join of those rows with the baskets'
+    items and one count per ``(path, item)`` give both the closure of the
+    candidate (items in all of its baskets) and the item counts for the
+    next level's candidates.  A closure that adds an item below ``e`` that
+    ``P`` lacks is generated elsewhere in the tree and is dropped here, so
+    each closed set comes out exactly once.  Baskets are keyed by
+    ``key_col`` (not a generated id) so that recomputation after a lost
+    executor gives the same rows, and every level is checkpointed.
+    """
+    spark = baskets.sparkSession
+    item_type = baskets.schema[items_col].dataType.elementType
+    checkpoint_dir(spark)
+    n = baskets.count()
+    if n == 0:
+        return _empty_itemsets(spark, item_type, grouped=False)
+    need = min_count(support, n)
+    entries = baskets.select(F.col(key_col).alias("key"), F.explode(F.array_distinct(items_col)).alias("item"))
+    frequent = entries.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= need)
+    items = _cut(entries.join(frequent.select("item"), "item", "left_semi"))
+    no_path = F.array().cast(T.ArrayType(item_type))
+    # The root: the empty set, held by every basket, with no parent items.
+    cands = spark.range(1).select(
+        no_path.alias("path"), no_path.alias("parent"), F.lit(None).cast(item_type).alias("e")
+    )
+    tids = baskets.select(no_path.alias("path"), F.col(key_col).alias("key"))
+    found = []
+    while True:
+        rows = tids.join(items, "key")
+        support_of = tids.groupBy("path").agg(F.count(F.lit(1)).alias("sup"))
+        counts = _cut(rows.groupBy("path", "item").agg(F.count(F.lit(1)).alias("c")).join(support_of, "path"))
+        closure = counts.where(F.col("c") == F.col("sup")).groupBy("path").agg(
+            F.array_sort(F.collect_list("item")).alias("items")
+        )
+        closed = (
+            support_of.join(cands, "path")
+            .join(closure, "path", "left")
+            .withColumn("items", F.coalesce("items", no_path))
+            .where(
+                F.forall(
+                    "items",
+                    lambda j: F.col("e").isNull() | (j >= F.col("e")) | F.array_contains(F.col("parent"), j),
+                )
+            )
+        )
+        found.append(closed.where(F.size("items") > 0).select("items", F.col("sup").alias("freq")))
+        nxt = (
+            counts.where(F.col("c") >= need)
+            .join(closed.select("path", "items", "e"), "path")
+            .where((F.col("e").isNull() | (F.col("item") > F.col("e"))) & ~F.array_contains("items", F.col("item")))
+        )
+        cands = _cut(
+            nxt.select(
+                F.concat("path", F.array("item")).alias("path"), F.col("items").alias("parent"), F.col("item").alias("e")
+            )
+        )
+        if cands.isEmpty():
+            break
+        tids = _cut(
+            rows.join(cands.select(F.slice("path", 1, F.size("path") - 1).alias("path"), F.element_at("path", -1).alias("item")), ["path", "item"], "left_semi")
+            .select(F.concat("path", F.array("item")).alias("path"), "key")
+        )
+    out = found[0]
+    for level in found[1:]:
+        out = out.unionByName(level)
+    return out.select("items", F.col("freq").cast("long").alias("freq"))
+
+
 def grouped_frequent_itemsets(
     baskets: DataFrame,
     group_col: str,

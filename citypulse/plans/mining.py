@@ -148,19 +148,18 @@ def mine_patterns(
 
 
 def standalone_patterns(spark: SparkSession, tables: str) -> DataFrame:
-    """The standalone job: frequent cell sets over the whole table at the
-    fine grid (factor 10000) and support 0.01."""
-    itemsets = cell_itemsets(read_table(spark, tables, "pings"), STANDALONE_SUPPORT, FINE_FACTOR)
-    return itemsets_table(itemsets, FINE_FACTOR)
-
-
-def standalone_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Rules of :func:`standalone_patterns` at confidence 0.8."""
-    itemsets = cell_itemsets(read_table(spark, tables, "pings"), STANDALONE_SUPPORT, FINE_FACTOR)
-    return rules_table(mn.association_rules(itemsets, mn.DEFAULT_CONFIDENCE), FINE_FACTOR)
-
+    """The standalone job: co-visited cell sets over the whole table at the
+    fine grid (factor 10000) and support 0.01, as the closed frequent sets
+    with their frequencies.
+
+    At this grid and support a single user's basket holds over a hundred
+    frequent cells, so the full list of frequent sets (every subset of every
+    closed set) cannot be written out; the closed sets carry the same
+    information exactly.
+    """
+    found = mn.closed_itemsets(baskets(read_table(spark, tables, "pings"), FINE_FACTOR), STANDALONE_SUPPORT)
+    return itemsets_table(found, FINE_FACTOR)
 
-# -- per clock hour --------------------------------------------------------
 
 def hourly_baskets(pings: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
     """One basket per (clock hour, user), the hour as whole seconds ``g``."""

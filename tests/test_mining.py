@@ -128,3 +128,39 @@ def test_string_items(spark):
     lines = spark.createDataFrame([(["a", "b"],), (["a"],), (["b", "c"],)], "items array<string>")
     got = {tuple(r["items"]): r["freq"] for r in mn.frequent_itemsets(lines, 0.5).collect()}
     assert got == {("a",): 2, ("b",): 2}
+
+
+def brute_closed(baskets, support):
+    frequent = brute_itemsets(baskets, support)
+    return {
+        s: f
+        for s, f in frequent.items()
+        if not any(len(t) > len(s) and set(s) <= set(t) and g == f for t, g in frequent.items())
+    }
+
+
+def _random_baskets(seed, n, width, size):
+    rng = random.Random(seed)
+    return [[(rng.randrange(width), rng.randrange(2)) for _ in range(rng.randrange(size + 1))] for _ in range(n)]
+
+
+def test_closed_itemsets_match_brute_force(spark):
+    cases = [(BASKETS, 0.2), (BASKETS, 0.6), (_random_baskets(3, 12, 6, 7), 0.25), (_random_baskets(5, 9, 4, 8), 0.1)]
+    # A basket in every row and an empty basket, on purpose.
+    cases.append(([[(9, 9), (1, 1)], [(9, 9)], [(9, 9), (1, 1), (2, 2)], []], 0.25))
+    for baskets, support in cases:
+        b = cell_baskets(spark, baskets).withColumnRenamed("bid", "user_id")
+        got = {unpack(r["items"]): r["freq"] for r in mn.closed_itemsets(b, support).collect()}
+        want = brute_closed([sorted(set(x)) for x in baskets], support)
+        assert got == want
+
+
+def test_closed_itemsets_give_every_frequent_set(spark):
+    b = cell_baskets(spark, BASKETS).withColumnRenamed("bid", "user_id")
+    closed = {unpack(r["items"]): r["freq"] for r in mn.closed_itemsets(b, 0.2).collect()}
+    derived = {}
+    for s, f in closed.items():
+        for k in range(1, len(s) + 1):
+            for sub in itertools.combinations(s, k):
+                derived[sub] = max(derived.get(sub, 0), f)
+    assert derived == brute_itemsets(BASKETS, 0.2)
