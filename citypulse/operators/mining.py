@@ -18,6 +18,7 @@ and each class is fitted separately.  The class list is a handful of rows
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ DEFAULT_CONFIDENCE = 0.8
 #: A basket holding more frequent items than this would make FP-growth list
 #: 2^n sets; mining stops with an error instead of truncating silently.
 DEFAULT_MAX_FREQUENT_ITEMS = 26
+#: Threshold classes fitted at the same time by grouped mining.
+MAX_CONCURRENT_FITS = 4
 
 
 class ItemsetExplosion(RuntimeError):
@@ -78,7 +81,9 @@ def frequent_itemsets(
     ``items`` sorted.  Items within a basket must be distinct."""
     spark = baskets.sparkSession
     item_type = baskets.schema[items_col].dataType.elementType
-    b = baskets.select(F.col(items_col).alias("items"))
+    # The baskets are read by a count, the size check and the fit: they are
+    # materialised once instead of being rebuilt from the pings each time.
+    b = _cut(baskets.select(F.col(items_col).alias("items")))
     n = b.count()
     if n == 0:
         return _empty_itemsets(spark, item_type, grouped=False)
@@ -99,6 +104,7 @@ def frequent_itemsets(
 def _cut(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df``, computing it once: it is cached for the
     count that materialises it, and the checkpoint is written from the cache."""
+    checkpoint_dir(df.sparkSession)
     cached = df.persist()
     out = cached.checkpoint()
     cached.unpersist()
@@ -208,15 +214,16 @@ def grouped_frequent_itemsets(
     spark = baskets.sparkSession
     item_type = baskets.schema[items_col].dataType.elementType
     sup = F.col(support) if isinstance(support, str) else F.lit(float(support))
-    b = baskets.select(F.col(group_col).cast("long").alias("g"), F.col(items_col).alias("items"), sup.alias("s"))
+    # Read once per threshold class and for the class list: materialised once.
+    b = _cut(baskets.select(F.col(group_col).cast("long").alias("g"), F.col(items_col).alias("items"), sup.alias("s")))
     sizes = b.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.first("s").alias("s"))
     thresholds = sizes.withColumn("need", F.ceil(F.col("s").cast("double") * F.col("n").cast("double")).cast("long"))
     thresholds = thresholds.withColumn("cls", F.floor(F.log2(F.col("need").cast("double"))).cast("int"))
     classes = thresholds.groupBy("cls").agg(F.min("need").alias("need"), F.sum("n").alias("n")).collect()
     if not classes:
         return _empty_itemsets(spark, item_type, grouped=True)
-    results = []
-    for row in sorted(classes, key=lambda r: r["cls"]):
+
+    def fit_class(row) -> DataFrame:
         members = thresholds.where(F.col("cls") == row["cls"]).select("g", "need")
         # One row per group: bounded by the number of hours or requests.
         part = b.join(F.broadcast(members), "g", "left_semi")
@@ -240,9 +247,14 @@ def grouped_frequent_itemsets(
             F.array_sort(F.transform("items", lambda e: e["i"])).alias("items"),
             F.col("freq").cast("long").alias("freq"),
         )
-        results.append(
-            found.join(F.broadcast(members), "g").where(F.col("freq") >= F.col("need")).drop("need")
-        )
+        return found.join(F.broadcast(members), "g").where(F.col("freq") >= F.col("need")).drop("need")
+
+    # The classes are independent fits; submitting them from a few threads
+    # lets Spark run their jobs side by side instead of leaving executors
+    # idle while one small fit finishes.
+    ordered = sorted(classes, key=lambda r: r["cls"])
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_FITS, len(ordered))) as pool:
+        results = list(pool.map(fit_class, ordered))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
