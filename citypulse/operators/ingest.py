@@ -69,17 +69,31 @@ def key_raw_pings(lines: DataFrame, markers: Sequence[str] = DEFAULT_MARKERS) ->
     return src.select("path", "line_no", key.alias("row_key"), payload.alias("payload"))
 
 
+def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    A filter on a derived column is rewritten by the optimizer in terms of
+    the column's expression, so filtering on parsed fields would split a line
+    (which can hold kilobytes of junk) again for every field the condition
+    reads.  A generator's output cannot be pushed through, so producing the
+    value from a one-element ``explode`` evaluates it exactly once.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def raw_line_checks(lines: DataFrame) -> DataFrame:
     """Parse raw lines: adds ``_f`` (fields), typed ``lat``, ``lon``, ``ts``,
     ``user_id``, ``row_key`` and ``reject_reason`` (``missing_fields``,
     ``bad_number``, ``bad_time`` or null)."""
     f = F.col("_f")
-    parsed = (
-        lines.withColumn("_f", raw_fields(F.col("line")))
-        .withColumn("lat", decimal_or_null(F.get(f, 0)))
-        .withColumn("lon", decimal_or_null(F.get(f, 1)))
-        .withColumn("ts", parse_time(F.get(f, 4)))
-        .withColumn("user_id", F.get(f, 7))
+    split = _computed_once(lines, "_f", raw_fields(F.col("line")))
+    typed = F.struct(
+        decimal_or_null(F.get(f, 0)).alias("lat"),
+        decimal_or_null(F.get(f, 1)).alias("lon"),
+        parse_time(F.get(f, 4)).alias("ts"),
+    )
+    parsed = _computed_once(split, "_t", typed).select(
+        *lines.columns, "_f", "_t.lat", "_t.lon", "_t.ts", F.get(f, 7).alias("user_id")
     )
     reason = (
         F.when(F.size(f) < RAW_FIELDS, F.lit("missing_fields"))
