@@ -12,6 +12,7 @@ from citypulse.plans.mining import hourly_itemsets, hourly_pattern_documents, it
 from citypulse.functions.text import ntz_from_seconds
 from citypulse.session import checkpoint_dir, scratch_folder
 from citypulse.streaming import hours
+from citypulse.sources.documents import write_results
 
 
 def hourly_heatmap_of(pings: DataFrame) -> DataFrame:
@@ -24,9 +25,11 @@ def hourly_patterns_of(pings: DataFrame) -> DataFrame:
 
 
 def _run_closed_hours(spark: SparkSession, tables: str, compute, lateness_s: int, work_dir: str | None) -> DataFrame:
+    """Run the closed-hour job over the feed; ``compute(work)`` gives the
+    per-batch step, which may store side results under ``work``."""
     checkpoint_dir(spark)
     work = work_dir or scratch_folder(spark, "closed-hours")
-    query = hours.closed_hours_job(hours.ping_stream(spark, tables, "pings.parquet"), work, compute, lateness_s)
+    query = hours.closed_hours_job(hours.ping_stream(spark, tables, "pings.parquet"), work, compute(work), lateness_s)
     query.awaitTermination()
     out = spark.read.parquet(f"{work}/output")
     return out.withColumn("hour", F.col("hour").cast("timestamp_ntz"))
@@ -36,7 +39,7 @@ def stream_heatmap(
     spark: SparkSession, tables: str, lateness_s: int = hours.DEFAULT_LATENESS_S, work_dir: str | None = None
 ) -> DataFrame:
     """Hourly heatmap of closed hours, computed as the feed arrives."""
-    out = _run_closed_hours(spark, tables, hourly_heatmap_of, lateness_s, work_dir)
+    out = _run_closed_hours(spark, tables, lambda work: hourly_heatmap_of, lateness_s, work_dir)
     return out.select("hour", "step", "window_start", "lat", "lon", "n")
 
 
@@ -44,13 +47,20 @@ def stream_patterns(
     spark: SparkSession, tables: str, lateness_s: int = hours.DEFAULT_LATENESS_S, work_dir: str | None = None
 ) -> DataFrame:
     """Hourly frequent cell sets of closed hours, computed as the feed arrives."""
-    out = _run_closed_hours(spark, tables, hourly_patterns_of, lateness_s, work_dir)
+    out = _run_closed_hours(spark, tables, patterns_and_documents, lateness_s, work_dir)
     return out.select("hour", "items", "frequency")
 
 
-def stream_pattern_documents(pings: DataFrame) -> DataFrame:
-    """Closed-hour compute step that stores itemset and rule documents."""
-    return hourly_pattern_documents(pings)
+def patterns_and_documents(work: str):
+    """Closed-hour step of :func:`stream_patterns`: stores each hour's
+    itemset and rule documents under ``<work>/documents`` (replaced per hour,
+    so a replayed batch rewrites the same rows) and returns its itemsets."""
+
+    def compute(pings: DataFrame) -> DataFrame:
+        write_results(hourly_pattern_documents(pings), f"{work}/documents", ["hour"])
+        return hourly_patterns_of(pings)
+
+    return compute
 
 
 def stream_ping_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

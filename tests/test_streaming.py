@@ -14,6 +14,7 @@ from citypulse.operators.cleaning import hour_of
 from citypulse.plans import streams
 from citypulse.sources.tables import read_table
 from citypulse.streaming import hours
+from tests.oracle import canonical_rows
 
 LATENESS_S = 600
 SPLIT = datetime(2029, 4, 5, 12, 0, 0)
@@ -76,3 +77,19 @@ def test_stream_heatmap_restarts_from_checkpoint(spark, feed):
     _same(got, want)
     emitted = spark.read.parquet(f"{work}/emitted")
     assert emitted.count() == emitted.distinct().count()
+
+
+def test_stream_patterns_store_documents_of_each_emitted_hour(spark, data_root):
+    from citypulse.plans.mining import hourly_pattern_documents
+
+    tables = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="citypulse-patterns-")
+    got = streams.stream_patterns(spark, tables, lateness_s=LATENESS_S, work_dir=work)
+    counted = _counted_and_closed(read_table(spark, tables, "pings"))
+    _same(got.select("hour", "items", "frequency"), streams.hourly_patterns_of(counted).select("hour", "items", "frequency"))
+    docs = spark.read.parquet(f"{work}/documents").withColumn("hour", F.col("hour").cast("timestamp_ntz"))
+    cols = ["hour", "id", "data"]
+    # Element order inside a document's array is free: compare parsed, sorted.
+    stored = canonical_rows(docs.select(*cols).collect(), cols, ("data",), ("data",))
+    want = canonical_rows(hourly_pattern_documents(counted).select(*cols).collect(), cols, ("data",), ("data",))
+    assert stored == want
