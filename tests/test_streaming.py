@@ -93,3 +93,23 @@ def test_stream_patterns_store_documents_of_each_emitted_hour(spark, data_root):
     stored = canonical_rows(docs.select(*cols).collect(), cols, ("data",), ("data",))
     want = canonical_rows(hourly_pattern_documents(counted).select(*cols).collect(), cols, ("data",), ("data",))
     assert stored == want
+
+
+def test_ping_ingest_restarts_without_losing_or_doubling_rows(spark, feed):
+    from citypulse.operators.cleaning import dedupe_pings
+
+    pings, early, late = feed
+    source = tempfile.mkdtemp(prefix="citypulse-ingest-source-")
+    base = tempfile.mkdtemp(prefix="citypulse-ingest-")
+    table, checkpoint = f"{base}/table", f"{base}/checkpoint"
+    for folder, tag in ((early, "early"), (late, "late")):
+        for part in os.listdir(folder):
+            if part.endswith(".parquet"):
+                os.link(os.path.join(folder, part), os.path.join(source, f"{tag}-{part}"))
+        # Each part is ingested by a fresh start from the same checkpoint.
+        hours.upsert_job(hours.ping_stream(spark, source, "*.parquet"), table, dedupe_pings, checkpoint).awaitTermination()
+    stored = spark.read.parquet(table)
+    assert stored.groupBy("user_id", "ts").count().where(F.col("count") > 1).count() == 0
+    cols = ["user_id", "ts", "lat", "lon", "accuracy_m", "ingest_ts"]
+    _same(stored.select(*cols), dedupe_pings(pings).select(*cols))
+    assert stored.where(F.col("ping_date") != F.to_date("ts")).count() == 0
