@@ -9,11 +9,14 @@ micro-batches.
 Each micro-batch (``foreachBatch``) is idempotent under replay after a
 restart from the checkpoint:
 
-1. its counted pings are appended to a staging table under its batch id and
-   its largest ``ingest_ts`` to a progress table (both overwritten on replay);
-2. hours that are now closed and not yet emitted are computed from the
-   staged pings of those hours and written to the output partitioned by hour
-   (dynamic partition overwrite, so a replay rewrites the same partitions).
+1. its counted pings go to a staging table partitioned by ``(hour,
+   batch_id)``, the hours it touched and its largest ``ingest_ts`` to two
+   small per-batch tables (all replaced on replay);
+2. hours that are now closed and not yet emitted are found from the small
+   hours table, their staged pings are read by partition pruning (never the
+   whole staging table), and their results are written to the output
+   partitioned by hour (dynamic partition overwrite, so a replay rewrites the
+   same partitions).
 
 The staging table plays the part of operator state, kept in durable storage
 rather than executor memory: an open hour's pings are bounded by the hour.
@@ -32,7 +35,9 @@ from citypulse.operators.cleaning import hour_of
 from citypulse.sources.tables import SCHEMAS
 
 DEFAULT_LATENESS_S = 600
-STAGED_SCHEMA = T.StructType([*SCHEMAS["pings"].fields, T.StructField("hour", T.TimestampNTZType())])
+STAGED_SCHEMA = T.StructType(
+    [*SCHEMAS["pings"].fields, T.StructField("hour", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())]
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -69,6 +74,7 @@ def closed_hours_job(
     spark = stream.sparkSession
     staged_path = f"{work_dir}/staged"
     progress_path = f"{work_dir}/progress"
+    hours_path = f"{work_dir}/hours"
     output_path = f"{work_dir}/output"
     emitted_path = f"{work_dir}/emitted"
     lateness = int(lateness_s)
@@ -79,23 +85,31 @@ def closed_hours_job(
         batch.agg(F.max("ingest_ts").alias("max_ingest")).withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite"
         ).parquet(f"{progress_path}/batch_id={batch_id}")
-        counted = batch.where(F.col("ts").isNotNull() & (F.col("ingest_ts") < close)).withColumn("hour", hour)
-        counted.write.mode("overwrite").parquet(f"{staged_path}/batch_id={batch_id}")
+        counted = (
+            batch.where(F.col("ts").isNotNull() & (F.col("ingest_ts") < close))
+            .withColumn("hour", hour)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        )
+        counted = counted.persist()
+        counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "hour", "batch_id"
+        ).parquet(staged_path)
+        counted.select("hour").distinct().write.mode("overwrite").parquet(f"{hours_path}/batch_id={batch_id}")
+        counted.unpersist()
 
         clock = spark.read.parquet(progress_path).agg(F.max("max_ingest")).first()[0]
         if clock is None:
             return
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged_path}/batch_id=*")
-        closed = staged.select("hour").distinct().where(
-            F.timestamp_add("SECOND", F.lit(3600 + lateness), F.col("hour")) <= F.lit(clock)
-        )
+        seen = spark.read.schema("hour timestamp_ntz").parquet(f"{hours_path}/batch_id=*")
+        closed = seen.distinct().where(F.timestamp_add("SECOND", F.lit(3600 + lateness), F.col("hour")) <= F.lit(clock))
         if _exists(spark, emitted_path):
             closed = closed.join(spark.read.parquet(emitted_path), "hour", "left_anti")
         # One row per clock hour: bounded by the time span of the feed.
         new_hours = [r["hour"] for r in closed.collect()]
         if not new_hours:
             return
-        ready = staged.where(F.col("hour").isin(new_hours)).drop("hour")
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
+        ready = staged.where(F.col("hour").isin(new_hours)).drop("hour", "batch_id")
         result = compute(ready)
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(
             output_path
