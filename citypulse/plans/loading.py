@@ -21,9 +21,11 @@ def store_typed_pings(pings: DataFrame, path: str) -> None:
     """Write typed pings partitioned by ping date.  Only the dates present are
     replaced (dynamic partition overwrite), so a rerun over the same files
     leaves the table unchanged."""
+    # Each task writes its own files per date; shuffling by date would put a
+    # whole day of pings into one task.
     (
         pings.withColumn("ping_date", F.to_date("ts"))
-        .repartition("ping_date")
+        .sortWithinPartitions("ping_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ping_date")

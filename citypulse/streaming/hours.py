@@ -139,19 +139,24 @@ def upsert_job(
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = dedupe(batch).withColumn(date_col, F.to_date("ts"))
-        dates = fresh.select(date_col).distinct()
+        fresh = dedupe(batch).withColumn(date_col, F.to_date("ts")).persist()
+        # One row per calendar day in the batch: a filter on the partition
+        # column, so only those days' stored files are read.
+        dates = [r[0] for r in fresh.select(date_col).distinct().collect()]
         if _exists(spark, table_path):
-            stored = spark.read.parquet(table_path).join(F.broadcast(dates), date_col, "left_semi")
+            stored = spark.read.parquet(table_path).where(F.col(date_col).isin(dates))
             merged = dedupe(stored.drop(date_col).unionByName(fresh.drop(date_col))).withColumn(
                 date_col, F.to_date("ts")
             )
         else:
             merged = fresh
         merged = merged.checkpoint()
-        merged.repartition(date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            date_col
-        ).parquet(table_path)
+        # Each task writes its own files per date (no shuffle that would put a
+        # whole day into one task).
+        merged.sortWithinPartitions(date_col).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(date_col).parquet(table_path)
+        fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
