@@ -13,31 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.session import checkpoint_dir
+from citypulse.session import reliable_checkpoint
 
-#: Upper bound on rounds; reaching it means the graph is deeper than expected.
-MAX_ROUNDS = 200
+#: Safety bound on rounds (one per step of the longest shortest path);
+#: reaching it raises rather than returning unsettled labels.
+MAX_ROUNDS = 10_000
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``vertices(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``,
     the component being the least id in it."""
-    checkpoint_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    both = reliable_checkpoint(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = reliable_checkpoint(vertices.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        updated = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+        offers = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+            F.min("label").alias("offer")
+        )
+        labels = _lowered(labels, offers, "id")
+        if labels.where("changed").isEmpty():
             return labels.select("id", F.col("label").alias("component"))
+        labels = labels.drop("changed")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
+def _lowered(labels: DataFrame, offers: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` takes the least of its label and its offer; ``changed``
+    marks those that went down.  The result is checkpointed, so a round's
+    lineage ends there and the change test reads the stored rows."""
+    joined = labels.join(offers, key, "left")
+    lower = F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))
+    return reliable_checkpoint(
+        joined.select(key, F.when(lower, F.col("offer")).otherwise(F.col("label")).alias("label"), lower.alias("changed"))
+    )
+
+
 def bipartite_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Components of members linked through shared groups.
 
@@ -46,21 +56,13 @@ def bipartite_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -
     group takes the least label of its members and every member the least
     label of its groups.  Returns ``(member, component)``, the least member.
     """
-    checkpoint_dir(memberships.sparkSession)
-    m = memberships.select("member", "grp").distinct().checkpoint()
-    labels = m.select("member").distinct().select("member", F.col("member").alias("label")).checkpoint()
+    m = reliable_checkpoint(memberships.select("member", "grp").distinct())
+    labels = reliable_checkpoint(m.select("member").distinct().select("member", F.col("member").alias("label")))
     for _ in range(max_rounds):
         group_labels = m.join(labels, "member").groupBy("grp").agg(F.min("label").alias("glabel"))
-        updated = (
-            m.join(group_labels, "grp")
-            .groupBy("member")
-            .agg(F.min("glabel").alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "member").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+        offers = m.join(group_labels, "grp").groupBy("member").agg(F.min("glabel").alias("offer"))
+        labels = _lowered(labels, offers, "member")
+        if labels.where("changed").isEmpty():
             return labels.select("member", F.col("label").alias("component"))
+        labels = labels.drop("changed")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

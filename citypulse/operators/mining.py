@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citypulse.session import checkpoint_dir
+from citypulse.session import checkpoint_dir, reliable_checkpoint
 
 #: Support of hourly and on-request mining.
 DEFAULT_SUPPORT = 0.05
@@ -83,7 +83,7 @@ def frequent_itemsets(
     item_type = baskets.schema[items_col].dataType.elementType
     # The baskets are read by a count, the size check and the fit: they are
     # materialised once instead of being rebuilt from the pings each time.
-    b = _cut(baskets.select(F.col(items_col).alias("items")))
+    b = reliable_checkpoint(baskets.select(F.col(items_col).alias("items")))
     n = b.count()
     if n == 0:
         return _empty_itemsets(spark, item_type, grouped=False)
@@ -101,16 +101,6 @@ def frequent_itemsets(
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df``, computing it once: it is cached for the
-    count that materialises it, and the checkpoint is written from the cache."""
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint()
-    cached.unpersist()
-    return out
-
-
 def closed_itemsets(
     baskets: DataFrame,
     support: float,
@@ -148,7 +138,7 @@ def closed_itemsets(
     need = min_count(support, n)
     entries = baskets.select(F.col(key_col).alias("key"), F.explode(F.array_distinct(items_col)).alias("item"))
     frequent = entries.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= need)
-    items = _cut(entries.join(frequent.select("item"), "item", "left_semi"))
+    items = reliable_checkpoint(entries.join(frequent.select("item"), "item", "left_semi"))
     no_path = F.array().cast(T.ArrayType(item_type))
     # The root: the empty set, held by every basket, with no parent items.
     cands = spark.range(1).select(
@@ -159,7 +149,7 @@ def closed_itemsets(
     while True:
         rows = tids.join(items, "key")
         support_of = tids.groupBy("path").agg(F.count(F.lit(1)).alias("sup"))
-        counts = _cut(rows.groupBy("path", "item").agg(F.count(F.lit(1)).alias("c")).join(support_of, "path"))
+        counts = reliable_checkpoint(rows.groupBy("path", "item").agg(F.count(F.lit(1)).alias("c")).join(support_of, "path"))
         closure = counts.where(F.col("c") == F.col("sup")).groupBy("path").agg(
             F.array_sort(F.collect_list("item")).alias("items")
         )
@@ -180,14 +170,14 @@ def closed_itemsets(
             .join(closed.select("path", "items", "e"), "path")
             .where((F.col("e").isNull() | (F.col("item") > F.col("e"))) & ~F.array_contains("items", F.col("item")))
         )
-        cands = _cut(
+        cands = reliable_checkpoint(
             nxt.select(
                 F.concat("path", F.array("item")).alias("path"), F.col("items").alias("parent"), F.col("item").alias("e")
             )
         )
         if cands.isEmpty():
             break
-        tids = _cut(
+        tids = reliable_checkpoint(
             rows.join(cands.select(F.slice("path", 1, F.size("path") - 1).alias("path"), F.element_at("path", -1).alias("item")), ["path", "item"], "left_semi")
             .select(F.concat("path", F.array("item")).alias("path"), "key")
         )
@@ -215,7 +205,7 @@ def grouped_frequent_itemsets(
     item_type = baskets.schema[items_col].dataType.elementType
     sup = F.col(support) if isinstance(support, str) else F.lit(float(support))
     # Read once per threshold class and for the class list: materialised once.
-    b = _cut(baskets.select(F.col(group_col).cast("long").alias("g"), F.col(items_col).alias("items"), sup.alias("s")))
+    b = reliable_checkpoint(baskets.select(F.col(group_col).cast("long").alias("g"), F.col(items_col).alias("items"), sup.alias("s")))
     sizes = b.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.first("s").alias("s"))
     thresholds = sizes.withColumn("need", F.ceil(F.col("s").cast("double") * F.col("n").cast("double")).cast("long"))
     thresholds = thresholds.withColumn("cls", F.floor(F.log2(F.col("need").cast("double"))).cast("int"))

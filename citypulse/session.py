@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: event times are zone-less, so the session zone
 #: is pinned to UTC; adaptive execution re-plans joins and partition counts at
@@ -56,3 +56,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it once: it is cached
+    for the job that materialises it, the checkpoint files are written from
+    the cache, and the cache is then released.  The result reads the files,
+    so its lineage no longer reaches back to ``df``'s inputs."""
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
