@@ -139,3 +139,50 @@ __all__ = [
     "transitions",
     "visited_cells",
 ]
+
+
+def stays(
+    pings: DataFrame, factor: int = DEFAULT_FACTOR, max_gap_s: int = 300, bucket_seconds: int = 300
+) -> DataFrame:
+    """Stays: maximal runs of a user's consecutive clean pings (in time order)
+    in one cell, with no gap longer than ``max_gap_s`` between neighbours.
+
+    Returns ``(user_id, cell, start_ts, end_ts, pings)``.  A ping starts a
+    stay when it is the user's first, its cell differs from the previous
+    ping's, or the previous ping is more than ``max_gap_s`` earlier.  Every
+    ping then belongs to the stay of the latest start at or before it.
+
+    Both steps look back along a user's pings, which a window over the whole
+    user would do in one task.  Here windows run per ``(user, time bucket)``
+    (at most one ping per second, so a bucket is small), and what a bucket
+    needs from before it -- the previous ping, the latest start -- comes from
+    a window over one summary row per user and bucket.  The final count per
+    stay is combined map-side, so one very long stay does not skew it.
+    """
+    pts = cell_points(pings, factor).select(
+        "user_id", "ts", "cell", F.floor(ntz_seconds("ts") / bucket_seconds).alias("bucket")
+    )
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
+    per_user = Window.partitionBy("user_id").orderBy("bucket")
+    last = pts.groupBy("user_id", "bucket").agg(F.max_by(F.struct("ts", "cell"), "ts").alias("_last"))
+    carry = last.select("user_id", "bucket", F.lag("_last").over(per_user).alias("_carry"))
+    prev = F.coalesce(F.lag(F.struct("ts", "cell")).over(in_bucket), F.col("_carry"))
+    linked = pts.join(carry, ["user_id", "bucket"]).withColumn("_prev", prev)
+    gap = ntz_seconds("ts") - ntz_seconds(F.col("_prev.ts"))
+    starts = linked.withColumn(
+        "_start",
+        F.when(
+            F.col("_prev").isNull() | (F.col("_prev.cell") != F.col("cell")) | (gap > F.lit(int(max_gap_s))),
+            F.col("ts"),
+        ),
+    ).select("user_id", "ts", "cell", "bucket", "_start")
+    up_to_here = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_bucket = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    bucket_starts = starts.groupBy("user_id", "bucket").agg(F.max("_start").alias("_bstart"))
+    carried = bucket_starts.select("user_id", "bucket", F.max("_bstart").over(before_bucket).alias("_cstart"))
+    owned = starts.join(carried, ["user_id", "bucket"]).select(
+        "user_id", "ts", "cell", F.coalesce(F.max("_start").over(up_to_here), F.col("_cstart")).alias("start_ts")
+    )
+    return owned.groupBy("user_id", "start_ts").agg(
+        F.min("cell").alias("cell"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("pings")
+    ).select("user_id", "cell", "start_ts", "end_ts", "pings")

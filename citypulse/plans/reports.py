@@ -6,6 +6,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citypulse.functions.grid import DEFAULT_FACTOR, cell_degrees, unpack_x, unpack_y
 
 from citypulse.operators import cleaning, reports, trajectory
 from citypulse.operators.prediction import next_cell_report
@@ -92,6 +95,22 @@ def cell_transitions(spark: SparkSession, tables: str) -> DataFrame:
     return trajectory.transitions(_pings(spark, tables))
 
 
+def cell_dwell_times(spark: SparkSession, tables: str) -> DataFrame:
+    """How long people stay in each place: every stay of a user in one grid
+    cell (consecutive pings, no gap over five minutes) with its start, end,
+    length in whole seconds and number of pings."""
+    found = trajectory.stays(_pings(spark, tables))
+    return found.select(
+        "user_id",
+        cell_degrees(unpack_y("cell"), DEFAULT_FACTOR).alias("lat"),
+        cell_degrees(unpack_x("cell"), DEFAULT_FACTOR).alias("lon"),
+        "start_ts",
+        "end_ts",
+        F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")).alias("seconds"),
+        "pings",
+    )
+
+
 def trajectories(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's whole trajectory in time order."""
     return trajectory.trajectories(_pings(spark, tables))

@@ -234,3 +234,61 @@ def test_next_cell_model_scores_held_out_moves(spark, medium):
     # Staying in the same cell is the commonest move, so a learnt model
     # must beat chance on the later period.
     assert report["test"]["accuracy"] > 0.2
+
+
+# Odd rows on purpose: a gap just over five minutes, a stay crossing bucket
+# edges, a return to an earlier cell, a repeated second, a NaN latitude and a
+# trailing-space id.
+STAY_ROWS = [
+    ("00000001", 0, 44.8001, 0.0001),
+    ("00000001", 100, 44.8002, 0.0002),
+    ("00000001", 290, 44.8001, 0.0001),
+    ("00000001", 310, 44.8003, 0.0001),  # crosses into the next 5-minute bucket
+    ("00000001", 611, 44.8001, 0.0001),  # 301 s after the previous ping: a new stay
+    ("00000001", 700, 44.8101, 0.0101),  # another cell
+    ("00000001", 701, 44.8101, 0.0101),
+    ("00000001", 701, 44.8001, 0.0001),  # same second: the greater latitude wins
+    ("00000001", 900, 44.8001, 0.0001),  # back to the first cell
+    ("00000001", 950, float("nan"), 0.0001),
+    ("00000001 ", 5, 44.8001, 0.0001),
+    ("00000002", 3000, 44.9, 0.1),
+]
+
+
+def _brute_stays(rows, max_gap=300):
+    clean = sorted(_clean(rows))
+    out = []
+    for (user, s, lat, lon) in clean:
+        cell = (_index(lat), _index(lon))
+        last = out[-1] if out else None
+        if last and last[0] == user and last[1] == cell and s - last[3] <= max_gap:
+            last[3] = s
+            last[4] += 1
+        else:
+            out.append([user, cell, s, s, 1])
+    return {(u, c, a, b, n) for u, c, a, b, n in out}
+
+
+def test_stays_match_brute_force(spark):
+    from citypulse.operators.trajectory import stays
+
+    got = {
+        (r["user_id"], (r["cell"] >> 32, (r["cell"] & 0xFFFFFFFF) - 2**31),
+         int((r["start_ts"] - T0).total_seconds()), int((r["end_ts"] - T0).total_seconds()), r["pings"])
+        for r in stays(_pings(spark, STAY_ROWS)).collect()
+    }
+    want = _brute_stays(STAY_ROWS)
+    assert got == want
+    assert ("00000001", (44800, 0), 0, 310, 4) in got
+    assert len([s for s in got if s[0] == "00000001"]) == 4
+
+
+def test_dwell_times_cover_every_clean_ping(spark, medium):
+    from citypulse.operators.cleaning import dedupe_pings
+    from citypulse.sources.tables import read_table
+
+    dwell = report_jobs.cell_dwell_times(spark, medium)
+    clean = dedupe_pings(read_table(spark, medium, "pings")).count()
+    assert dwell.agg(F.sum("pings")).first()[0] == clean
+    assert dwell.where((F.col("seconds") < 0) | (F.col("end_ts") < F.col("start_ts"))).count() == 0
+    assert dwell.groupBy("user_id", "start_ts").count().where(F.col("count") > 1).count() == 0
