@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.grid import DEFAULT_FACTOR, cell_degrees, coords_of, unpack_x, unpack_y
 from citypulse.functions.text import ntz_seconds
 from citypulse.operators.cleaning import clean_points, with_cell
+from citypulse.session import reliable_checkpoint
 
 
 def cell_points(pings: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
@@ -159,8 +160,12 @@ def stays(
     a window over one summary row per user and bucket.  The final count per
     stay is combined map-side, so one very long stay does not skew it.
     """
-    pts = cell_points(pings, factor).select(
-        "user_id", "ts", "cell", F.floor(ntz_seconds("ts") / bucket_seconds).alias("bucket")
+    # Read by four branches below: computed once (dedupe included) and
+    # stored in the shared checkpoint folder.
+    pts = reliable_checkpoint(
+        cell_points(pings, factor).select(
+            "user_id", "ts", "cell", F.floor(ntz_seconds("ts") / bucket_seconds).alias("bucket")
+        )
     )
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
     per_user = Window.partitionBy("user_id").orderBy("bucket")
