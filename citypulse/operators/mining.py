@@ -149,7 +149,9 @@ def closed_itemsets(
     while True:
         rows = tids.join(items, "key")
         support_of = tids.groupBy("path").agg(F.count(F.lit(1)).alias("sup"))
-        counts = reliable_checkpoint(rows.groupBy("path", "item").agg(F.count(F.lit(1)).alias("c")).join(support_of, "path"))
+        counts = reliable_checkpoint(
+            rows.groupBy("path", "item").agg(F.count(F.lit(1)).alias("c")).join(support_of, "path")
+        )
         closure = counts.where(F.col("c") == F.col("sup")).groupBy("path").agg(
             F.array_sort(F.collect_list("item")).alias("items")
         )
@@ -177,9 +179,14 @@ def closed_itemsets(
         )
         if cands.isEmpty():
             break
+        # A candidate's baskets: its parent's baskets that hold its new item.
+        parent_and_item = cands.select(
+            F.slice("path", 1, F.size("path") - 1).alias("path"), F.element_at("path", -1).alias("item")
+        )
         tids = reliable_checkpoint(
-            rows.join(cands.select(F.slice("path", 1, F.size("path") - 1).alias("path"), F.element_at("path", -1).alias("item")), ["path", "item"], "left_semi")
-            .select(F.concat("path", F.array("item")).alias("path"), "key")
+            rows.join(parent_and_item, ["path", "item"], "left_semi").select(
+                F.concat("path", F.array("item")).alias("path"), "key"
+            )
         )
     out = found[0]
     for level in found[1:]:
