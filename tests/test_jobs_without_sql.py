@@ -292,3 +292,13 @@ def test_dwell_times_cover_every_clean_ping(spark, medium):
     assert dwell.agg(F.sum("pings")).first()[0] == clean
     assert dwell.where((F.col("seconds") < 0) | (F.col("end_ts") < F.col("start_ts"))).count() == 0
     assert dwell.groupBy("user_id", "start_ts").count().where(F.col("count") > 1).count() == 0
+
+
+def test_sample_is_the_same_however_the_input_is_partitioned(spark, medium):
+    from citypulse.sources.tables import read_table
+
+    pings = read_table(spark, medium, "pings")
+    first = reports.sampled_heatmap(pings)
+    second = reports.sampled_heatmap(pings.repartition(11, F.rand(seed=5)))
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    assert first.count() > 0
