@@ -1,9 +1,10 @@
 """Connected components by iterated minimum labels.
 
 Every vertex starts with its own id as label; each round, each vertex takes
-the least label among itself and its neighbours.  Labels only decrease, and
-after as many rounds as the longest shortest path they equal the least id of
-each component.  A round is a join of the edges with the labels and a
+the least label among itself and its neighbours, and then the label of that
+label (pointer jumping).  Labels only decrease and always name a vertex of the
+same component, so they settle on the least id of each component, in far
+fewer rounds than the longest shortest path on long chains.  A round is a join of the edges with the labels and a
 ``min`` aggregation (combined map-side); the lineage is cut after every round
 with a reliable checkpoint, so a lost executor recomputes one round at most.
 """
@@ -38,14 +39,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def _lowered(labels: DataFrame, offers: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` takes the least of its label and its offer; ``changed``
-    marks those that went down.  The result is checkpointed, so a round's
-    lineage ends there and the change test reads the stored rows."""
-    joined = labels.join(offers, key, "left")
-    lower = F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))
-    return reliable_checkpoint(
-        joined.select(key, F.when(lower, F.col("offer")).otherwise(F.col("label")).alias("label"), lower.alias("changed"))
+    """Each ``key`` takes the least of its label, its offer and the label of
+    that result (pointer jumping: a label is always an id of the same
+    component, so its own label is too, and following it lets labels travel
+    many steps per round).  ``changed`` marks keys whose label went down.
+    The result is checkpointed, so a round's lineage ends there and the
+    change test reads the stored rows."""
+    offered = labels.join(offers, key, "left").select(
+        key, F.col("label").alias("_old"), F.least("label", F.coalesce("offer", "label")).alias("_new")
     )
+    hops = labels.select(F.col(key).alias("_new"), F.col("label").alias("_hop"))
+    jumped = offered.join(hops, "_new", "left").select(
+        key, "_old", F.least("_new", F.coalesce("_hop", "_new")).alias("label")
+    )
+    return reliable_checkpoint(jumped.select(key, "label", (F.col("label") < F.col("_old")).alias("changed")))
 
 
 def bipartite_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
