@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.common import stored
-from citypulse.operators.graph import connected_components
 
 SEGMENTS = 3
 BITS = 64
@@ -95,6 +94,36 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return looked_up.join(table, ["segment", "value"]).where(near).select("src", "dst").distinct()
 
 
+def least_linked(links: DataFrame) -> DataFrame:
+    """``(id, component)`` for every end of a link ``(src, dst)``, ``src < dst``: the least id it reaches.
+
+    Every id points to its least neighbour, if that is smaller, and follows the
+    pointers to their end.  What they join becomes one id, links inside it go, and
+    the rest is joined in the same way.  A dense group of ``n`` ids thus takes
+    ``n`` pointers, however many links it has."""
+    ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    labels = stored(ids.select("id", F.col("id").alias("component")), "labels")
+    while not links.isEmpty():
+        pointers = stored(links.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("to")), "pointers")
+        while True:
+            onward = pointers.select(F.col("id").alias("to"), F.col("to").alias("next"))
+            pointers = stored(pointers.join(onward, "to", "left").select("id", F.coalesce("next", "to").alias("to"), "next"), "pointers")
+            if pointers.where("next is not null").isEmpty():
+                break
+            pointers = pointers.drop("next")
+        ends = pointers.select("id", "to")
+        labels = stored(_relabelled(labels, ends, "component"), "labels")
+        joined = _relabelled(_relabelled(links, ends, "src"), ends, "dst").where("src != dst")
+        links = stored(joined.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "links")
+    return labels
+
+
+def _relabelled(rows: DataFrame, ends: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each value of ``column`` that points somewhere replaced by the end of its pointers."""
+    named = ends.select(F.col("id").alias(column), "to")
+    return rows.join(named, column, "left").withColumn(column, F.coalesce("to", column)).drop("to")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
@@ -105,8 +134,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     rows = stored(add_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "simhash")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash-distinct")
     links = stored(fingerprint_links(distinct, max_bits), "simhash-links")
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    labels = connected_components(linked, links).withColumnRenamed("id", "fingerprint")
+    labels = least_linked(links).withColumnRenamed("id", "fingerprint")
     classes = distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     named = classes.join(least, "component").select("fingerprint", "component_id")
