@@ -16,6 +16,9 @@ from citypulse.session import scratch_folder
 #: A word, for Spark's (Java) regular expressions.
 WORD = r"[^\x20\x09-\x0D]++"
 
+#: Whether a query's shuffle files go when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def words(text: str | None) -> list[bytes]:
     """The words of ``text`` as UTF-8; none for null.  Lone surrogates, which
@@ -33,8 +36,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later stages then read files that every executor sees, so a lost executor
     costs the tasks it ran and not the whole lineage.  The files stay until the
-    checkpoint folder is cleaned, since the result is read lazily."""
+    checkpoint folder is cleaned, since the result is read lazily; the shuffle
+    files behind them are dropped once they are written."""
     spark = df.sparkSession
     path = scratch_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
