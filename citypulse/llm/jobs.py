@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import chat, compression, disclosure, hilbert, mixing, packing, quality, simhash
+from citypulse.llm import chat, compression, disclosure, hilbert, mixing, packing, quality, repeats, simhash
 
 #: Scores from here on count as good: dropping a good text costs more than keeping a poor one.
 GOOD = 0.3
@@ -91,3 +91,9 @@ def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Which words of which document go into which training sequence."""
     return packing.pack_documents(_table(spark, tables, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur elsewhere."""
+    cut = repeats.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
