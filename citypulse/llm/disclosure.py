@@ -85,7 +85,7 @@ def _zipped(text: Column, pattern: Column) -> Column:
     entry has no match."""
     pieces = F.split(text, pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    return F.arrays_zip(pieces, found, F.slice(pieces, 2, 2**31 - 1)).cast(ZIPPED)
+    return F.arrays_zip(pieces, found, F.slice(pieces, 2, 1 << 30)).cast(ZIPPED)
 
 
 def _located(kind: str, text: Column, pattern: Column) -> Column:
