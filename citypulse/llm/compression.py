@@ -30,9 +30,9 @@ class Bands:
 
     bands: tuple[tuple[int, float, float], ...] = (
         (0, 0.0, 3.0),
-        (512, 1.15, 3.5),
-        (2048, 1.3, 4.0),
-        (16384, 1.35, 5.0),
+        (512, 1.35, 3.5),
+        (2048, 1.4, 4.0),
+        (16384, 1.4, 5.0),
     )
     chunk: int = 4096
     bad_chunks: float = 0.3

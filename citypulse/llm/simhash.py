@@ -121,7 +121,7 @@ def least_linked(links: DataFrame) -> DataFrame:
 def _relabelled(rows: DataFrame, ends: DataFrame, column: str) -> DataFrame:
     """``rows`` with each value of ``column`` that points somewhere replaced by the end of its pointers."""
     named = ends.select(F.col("id").alias(column), "to")
-    return rows.join(named, column, "left").withColumn(column, F.coalesce("to", column)).drop("to")
+    return rows.join(named, column, "left").withColumn(column, F.coalesce("to", column)).select(*rows.columns)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
