@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def split_keep_leading(line: Column | str, sep: str) -> Column:
@@ -32,7 +32,7 @@ def split_keep_leading(line: Column | str, sep: str) -> Column:
     empty line gives ``['']``."""
     c = _col(line)
     quoted = re.escape(sep)
-    trimmed = F.regexp_replace(c, f"({quoted})+$", "")
+    trimmed = F.regexp_replace(c, rf"(?:{quoted})++\z", "")
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

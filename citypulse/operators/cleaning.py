@@ -82,8 +82,9 @@ def snap_to_grid(pings: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
 
 
 def hour_of(ts: Column | str) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    """Start of the clock hour of a zone-less time, whatever the session's time zone."""
+    c = (F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
+    return c - F.make_dt_interval(mins=F.minute(c), secs=F.extract(F.lit("SECOND"), c))
 
 
 def filter_time(pings: DataFrame, start, end) -> DataFrame:

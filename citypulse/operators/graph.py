@@ -16,18 +16,15 @@ from pyspark.sql import functions as F
 
 from citypulse.session import reliable_checkpoint
 
-#: Safety bound on rounds (one per step of the longest shortest path);
-#: reaching it raises rather than returning unsettled labels.
-MAX_ROUNDS = 10_000
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``,
     the component being the least id in it."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = reliable_checkpoint(both.where(F.col("src") != F.col("dst")).distinct())
     labels = reliable_checkpoint(vertices.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("offer")
         )
@@ -35,7 +32,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         if labels.where("changed").isEmpty():
             return labels.select("id", F.col("label").alias("component"))
         labels = labels.drop("changed")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def _lowered(labels: DataFrame, offers: DataFrame, key: str) -> DataFrame:
@@ -55,7 +51,7 @@ def _lowered(labels: DataFrame, offers: DataFrame, key: str) -> DataFrame:
     return reliable_checkpoint(jumped.select(key, "label", (F.col("label") < F.col("_old")).alias("changed")))
 
 
-def bipartite_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bipartite_components(memberships: DataFrame) -> DataFrame:
     """Components of members linked through shared groups.
 
     ``memberships(member, grp)`` says a member belongs to a group; two members
@@ -65,11 +61,10 @@ def bipartite_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -
     """
     m = reliable_checkpoint(memberships.select("member", "grp").distinct())
     labels = reliable_checkpoint(m.select("member").distinct().select("member", F.col("member").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         group_labels = m.join(labels, "member").groupBy("grp").agg(F.min("label").alias("glabel"))
         offers = m.join(group_labels, "grp").groupBy("member").agg(F.min("glabel").alias("offer"))
         labels = _lowered(labels, offers, "member")
         if labels.where("changed").isEmpty():
             return labels.select("member", F.col("label").alias("component"))
         labels = labels.drop("changed")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -25,10 +25,8 @@ RAW_POSITIONS = (0, 1, 4, 7)
 #: Fields a raw line must have.
 RAW_FIELDS = 8
 
-# A comma outside double quotes: followed by an even number of quotes.
-_CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A whole CSV line of quoted or bare fields; an unclosed quote fails it.
-_CSV_VALID = '^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$'
+#: Stands for a comma inside quotes; a code point that no text uses.
+_QUOTED_COMMA = "\uffff"
 
 
 def has_marker(line: Column, markers: Sequence[str] = DEFAULT_MARKERS) -> Column:
@@ -144,16 +142,26 @@ def line_outcomes(lines: DataFrame, markers: Sequence[str] = DEFAULT_MARKERS) ->
 
 def csv_fields(line: Column) -> Column:
     """Fields of a quoted CSV line (quotes removed, ``""`` unescaped), or
-    null when the line does not parse (an unclosed quote)."""
-    parts = F.split(line, _CSV_SPLIT, -1)
-    unquoted = F.transform(
-        parts,
-        lambda p: F.when(
-            p.startswith('"') & p.endswith('"') & (F.length(p) >= 2),
-            F.regexp_replace(F.regexp_extract(p, '^"(.*)"$', 1), '""', '"'),
-        ).otherwise(p),
+    null when a quote is not closed.  Quotes inside a bare field stay.
+
+    Every second piece between quotes is quoted text; its commas are set
+    aside while the line is split, so the time is linear in its length."""
+    pieces = F.split(strip_cr(line), '"')
+    guarded = F.transform(
+        pieces, lambda p, i: F.when(i % 2 == 1, F.translate(p, ",", _QUOTED_COMMA)).otherwise(p)
+    )
+    fields = F.transform(
+        F.split(F.array_join(guarded, '"'), ","),
+        lambda f: F.translate(
+            F.when(
+                f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+                F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+            ).otherwise(f),
+            _QUOTED_COMMA,
+            ",",
+        ),
     )
-    return F.when(line.rlike(_CSV_VALID), unquoted)
+    return F.when(F.size(pieces) % 2 == 1, fields)
 
 
 def key_csv_pings(csv_lines: DataFrame, markers: Sequence[str] = DEFAULT_MARKERS) -> DataFrame:

@@ -31,17 +31,10 @@ from citypulse.session import checkpoint_dir, reliable_checkpoint
 DEFAULT_SUPPORT = 0.05
 #: Confidence of all rule mining.
 DEFAULT_CONFIDENCE = 0.8
-#: A basket holding more frequent items than this would make FP-growth list
-#: 2^n sets; mining stops with an error instead of truncating silently.
-DEFAULT_MAX_FREQUENT_ITEMS = 26
 #: Threshold classes fitted at the same time by grouped mining.
 MAX_CONCURRENT_FITS = 4
 
 
-class ItemsetExplosion(RuntimeError):
-    """Raised when a basket holds too many frequent items to enumerate."""
-
-
 def min_count(support: float, baskets: int) -> int:
     """Least basket count of a frequent set: ``ceil(support * baskets)``."""
     return int(math.ceil(float(support) * float(baskets)))
@@ -53,47 +46,27 @@ def _empty_itemsets(spark: SparkSession, item_type: T.DataType, grouped: bool) -
     return spark.createDataFrame([], T.StructType(fields))
 
 
-def _check_explosion(baskets: DataFrame, frequent: DataFrame, limit: int, keys: list[str]) -> None:
-    """Fail when some basket holds more than ``limit`` frequent items."""
-    per_basket = (
-        baskets.select(*keys, "_bid", F.explode("items").alias("item"))
-        .join(frequent, [*keys, "item"], "left_semi")
-        .groupBy(*keys, "_bid")
-        .count()
-        .agg(F.max("count"))
-        .first()[0]
-    )
-    if per_basket is not None and per_basket > limit:
-        raise ItemsetExplosion(
-            f"a basket holds {per_basket} frequent items (limit {limit}); "
-            "raise the support or the limit to mine it"
-        )
-
-
 def frequent_itemsets(
     baskets: DataFrame,
     support: float,
     items_col: str = "items",
     num_partitions: int | None = None,
-    max_frequent_items: int = DEFAULT_MAX_FREQUENT_ITEMS,
 ) -> DataFrame:
     """All frequent itemsets of one set of baskets: ``(items, freq)`` with
-    ``items`` sorted.  Items within a basket must be distinct."""
+    ``items`` sorted.  Items within a basket must be distinct.
+
+    A basket with ``k`` frequent items alone makes ``2^k - 1`` sets where one
+    basket is enough for support; :func:`closed_itemsets` says the same in
+    few rows, and :func:`long_itemsets` lists only the largest sets."""
     spark = baskets.sparkSession
     item_type = baskets.schema[items_col].dataType.elementType
-    # The baskets are read by a count, the size check and the fit: they are
-    # materialised once instead of being rebuilt from the pings each time.
+    # The baskets are read by a count and by the fit: they are materialised
+    # once instead of being rebuilt from the pings each time.
     b = reliable_checkpoint(baskets.select(F.col(items_col).alias("items")))
     n = b.count()
     if n == 0:
         return _empty_itemsets(spark, item_type, grouped=False)
     need = min_count(support, n)
-    if max_frequent_items:
-        tagged = b.withColumn("_bid", F.monotonically_increasing_id())
-        frequent = (
-            tagged.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= need)
-        )
-        _check_explosion(tagged, frequent.select("item"), max_frequent_items, [])
     fp = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
@@ -106,6 +79,7 @@ def closed_itemsets(
     support: float,
     key_col: str = "user_id",
     items_col: str = "items",
+    need: int | None = None,
 ) -> DataFrame:
     """All closed frequent itemsets of one set of baskets: ``(items, freq)``.
 
@@ -135,7 +109,7 @@ def closed_itemsets(
     n = baskets.count()
     if n == 0:
         return _empty_itemsets(spark, item_type, grouped=False)
-    need = min_count(support, n)
+    need = min_count(support, n) if need is None else need
     entries = baskets.select(F.col(key_col).alias("key"), F.explode(F.array_distinct(items_col)).alias("item"))
     frequent = entries.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= need)
     items = reliable_checkpoint(entries.join(frequent.select("item"), "item", "left_semi"))
@@ -194,13 +168,46 @@ def closed_itemsets(
     return out.select("items", F.col("freq").cast("long").alias("freq"))
 
 
+def long_itemsets(
+    baskets: DataFrame, support: float, longer_than: int, key_col: str = "user_id", items_col: str = "items"
+) -> DataFrame:
+    """Frequent itemsets of more than ``longer_than`` items: ``(items, freq)``.
+
+    Listing all frequent sets first would be hopeless where long ones exist,
+    since each has all its subsets below it.  Only baskets with that many
+    frequent items can hold a long set, so their closed sets are mined, and
+    smaller sets are derived from them one item at a time down to the limit.
+    A set is as frequent as the most frequent closed set around it."""
+    rows = reliable_checkpoint(baskets.select(key_col, F.array_distinct(items_col).alias("items")))
+    need = max(1, min_count(support, rows.count()))
+    entries = rows.select(key_col, F.explode("items").alias("item"))
+    frequent = entries.groupBy("item").count().where(F.col("count") >= need).select("item")
+    able = entries.join(frequent, "item", "left_semi").groupBy(key_col).agg(F.collect_list("item").alias("items"))
+    able = reliable_checkpoint(able.where(F.size("items") > longer_than))
+    closed = closed_itemsets(able, support, key_col, need=need).where(F.size("items") > longer_than)
+    closed = reliable_checkpoint(closed)
+    size = closed.agg(F.max(F.size("items"))).first()[0]
+    if size is None:
+        return closed
+    level = closed.where(F.size("items") == size)
+    found = level
+    while size > longer_than + 1:
+        size -= 1
+        smaller = level.select(F.explode("items").alias("item"), "items", "freq").select(
+            F.array_remove("items", F.col("item")).alias("items"), "freq"
+        )
+        same_size = closed.where(F.size("items") == size)
+        level = reliable_checkpoint(smaller.unionByName(same_size).groupBy("items").agg(F.max("freq").alias("freq")))
+        found = found.unionByName(level)
+    return found
+
+
 def grouped_frequent_itemsets(
     baskets: DataFrame,
     group_col: str,
     support: float | str = DEFAULT_SUPPORT,
     items_col: str = "items",
     num_partitions: int | None = None,
-    max_frequent_items: int = DEFAULT_MAX_FREQUENT_ITEMS,
 ) -> DataFrame:
     """Frequent itemsets of each group of baskets: ``(g, items, freq)``.
 
@@ -222,19 +229,7 @@ def grouped_frequent_itemsets(
 
     def fit_class(row) -> DataFrame:
         members = thresholds.where(F.col("cls") == row["cls"]).select("g", "need")
-        # One row per group: bounded by the number of hours or requests.
-        part = b.join(F.broadcast(members), "g", "left_semi")
-        if max_frequent_items:
-            tagged = part.withColumn("_bid", F.monotonically_increasing_id())
-            frequent = (
-                tagged.select("g", F.explode("items").alias("item"))
-                .groupBy("g", "item")
-                .count()
-                .join(F.broadcast(members), "g")
-                .where(F.col("count") >= F.col("need"))
-                .select("g", "item")
-            )
-            _check_explosion(tagged, frequent, max_frequent_items, ["g"])
+        part = b.join(members, "g", "left_semi")
         fit_input = part.select(F.transform("items", lambda i: F.struct(F.col("g").alias("g"), i.alias("i"))).alias("items"))
         fp = FPGrowth(itemsCol="items", minSupport=(row["need"] - 0.5) / row["n"], minConfidence=1.0)
         if num_partitions:
@@ -244,7 +239,7 @@ def grouped_frequent_itemsets(
             F.array_sort(F.transform("items", lambda e: e["i"])).alias("items"),
             F.col("freq").cast("long").alias("freq"),
         )
-        return found.join(F.broadcast(members), "g").where(F.col("freq") >= F.col("need")).drop("need")
+        return found.join(members, "g").where(F.col("freq") >= F.col("need")).drop("need")
 
     # The classes are independent fits; submitting them from a few threads
     # lets Spark run their jobs side by side instead of leaving executors

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.text import split_keep_leading, strip_cr
 from citypulse.operators import ingest, store
+from citypulse.sources.files import exists
 from citypulse.sources.tables import read_table
 
 
@@ -18,16 +19,19 @@ def load_track_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def store_typed_pings(pings: DataFrame, path: str) -> None:
-    """Write typed pings partitioned by ping date.  Only the dates present are
-    replaced (dynamic partition overwrite), so a rerun over the same files
-    leaves the table unchanged."""
+    """Add typed pings to a table partitioned by ping date.  A user and second
+    that the table already holds stays as it is, so a rerun over the same
+    files changes nothing and loads of different files add up."""
+    pings = pings.withColumn("ping_date", F.to_date("ts"))
+    spark = pings.sparkSession
+    if exists(spark, path):
+        held = spark.read.parquet(path).select("ping_date", "user_id", "ts")
+        pings = pings.join(held, ["ping_date", "user_id", "ts"], "left_anti").select(pings.columns)
     # Each task writes its own files per date; shuffling by date would put a
     # whole day of pings into one task.
     (
-        pings.withColumn("ping_date", F.to_date("ts"))
-        .sortWithinPartitions("ping_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        pings.sortWithinPartitions("ping_date")
+        .write.mode("append")
         .partitionBy("ping_date")
         .parquet(path)
     )
@@ -41,14 +45,19 @@ def load_csv_track_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def store_keyed_pings(keyed: DataFrame, path: str, write_ts: int) -> None:
     """Write keyed payloads as store cells (family ``data``, empty qualifier)
-    stamped with ``write_ts``; a rerun replaces the folder."""
-    keyed.select(
+    stamped with ``write_ts``.  Earlier versions stay: readers take the
+    latest.  A rerun with the same ``write_ts`` adds nothing."""
+    cells = keyed.select(
         "row_key",
         F.lit(store.DATA_FAMILY).alias("family"),
         F.lit(store.DATA_QUALIFIER).alias("qualifier"),
         F.col("payload").alias("value"),
         F.lit(int(write_ts)).cast("long").alias("write_ts"),
-    ).write.mode("overwrite").parquet(path)
+    )
+    spark = keyed.sparkSession
+    if exists(spark, path):
+        cells = cells.join(spark.read.parquet(path).select("row_key", "write_ts"), ["row_key", "write_ts"], "left_anti").select(cells.columns)
+    cells.write.mode("append").parquet(path)
 
 
 def csv_reject_counts(spark: SparkSession, tables: str) -> DataFrame:

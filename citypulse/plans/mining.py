@@ -65,8 +65,8 @@ def association_rules(
 
 def filter_long_itemsets(spark: SparkSession, tables: str, n: int = LONG_ITEMSET_SIZE) -> DataFrame:
     """Frequent cell sets with more than ``n`` cells."""
-    itemsets = cell_itemsets(read_table(spark, tables, "pings"))
-    return itemsets_table(itemsets.where(F.size("items") > n))
+    visited = baskets(read_table(spark, tables, "pings"), DEFAULT_FACTOR)
+    return itemsets_table(mn.long_itemsets(visited, mn.DEFAULT_SUPPORT, n))
 
 
 # -- result documents ------------------------------------------------------

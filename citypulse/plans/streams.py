@@ -13,6 +13,8 @@ from citypulse.functions.text import ntz_from_seconds
 from citypulse.session import checkpoint_dir, scratch_folder
 from citypulse.streaming import hours
 from citypulse.sources.documents import write_results
+from citypulse.sources.files import exists
+from citypulse.sources.tables import read_table
 
 
 def hourly_heatmap_of(pings: DataFrame) -> DataFrame:
@@ -31,6 +33,9 @@ def _run_closed_hours(spark: SparkSession, tables: str, compute, lateness_s: int
     work = work_dir or scratch_folder(spark, "closed-hours")
     query = hours.closed_hours_job(hours.ping_stream(spark, tables, "pings.parquet"), work, compute(work), lateness_s)
     query.awaitTermination()
+    if not exists(spark, f"{work}/output"):
+        # No hour has closed yet: the step's own columns, without rows.
+        return compute(work)(read_table(spark, tables, "pings").limit(0)).limit(0)
     out = spark.read.parquet(f"{work}/output")
     return out.withColumn("hour", F.col("hour").cast("timestamp_ntz"))
 

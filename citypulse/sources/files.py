@@ -37,3 +37,9 @@ def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per file: ``(path, text)``."""
     whole = spark.read.text(pattern, wholetext=True)
     return whole.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

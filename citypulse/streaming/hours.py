@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citypulse.operators.cleaning import hour_of
+from citypulse.sources.files import exists
 from citypulse.sources.tables import SCHEMAS
 
 DEFAULT_LATENESS_S = 600
@@ -40,13 +41,6 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def ping_stream(
     spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -102,7 +96,7 @@ def closed_hours_job(
             return
         seen = spark.read.schema("hour timestamp_ntz").parquet(f"{hours_path}/batch_id=*")
         closed = seen.distinct().where(F.timestamp_add("SECOND", F.lit(3600 + lateness), F.col("hour")) <= F.lit(clock))
-        if _exists(spark, emitted_path):
+        if exists(spark, emitted_path):
             closed = closed.join(spark.read.parquet(emitted_path), "hour", "left_anti")
         # One row per clock hour: bounded by the time span of the feed.
         new_hours = [r["hour"] for r in closed.collect()]
@@ -143,7 +137,7 @@ def upsert_job(
         # One row per calendar day in the batch: a filter on the partition
         # column, so only those days' stored files are read.
         dates = [r[0] for r in fresh.select(date_col).distinct().collect()]
-        if _exists(spark, table_path):
+        if exists(spark, table_path):
             stored = spark.read.parquet(table_path).where(F.col(date_col).isin(dates))
             merged = dedupe(stored.drop(date_col).unionByName(fresh.drop(date_col))).withColumn(
                 date_col, F.to_date("ts")

@@ -107,14 +107,20 @@ def test_grouped_rules_use_each_groups_confidence(spark):
     assert per_group[2] == sum(1 for v in want.values() if v >= 1.0)
 
 
-def test_explosion_is_reported_not_truncated(spark):
-    big = [[(0, i) for i in range(30)]] * 2
-    b = cell_baskets(spark, big)
-    try:
-        mn.frequent_itemsets(b.select("items"), 0.5, max_frequent_items=20)
-    except mn.ItemsetExplosion:
-        return
-    raise AssertionError("expected an explosion error")
+def test_long_itemsets_find_a_planted_set(spark):
+    planted = [(0, i) for i in range(39)]
+    baskets = [planted + [(1, u)] for u in range(3)] + [[(2, u)] for u in range(5)]
+    b = cell_baskets(spark, baskets).withColumn("user_id", F.monotonically_increasing_id())
+    found = mn.long_itemsets(b, 0.3, 38).collect()
+    assert [(len(r["items"]), r["freq"]) for r in found] == [(39, 3)]
+
+
+def test_long_itemsets_equal_the_long_ones_of_all(spark):
+    b = cell_baskets(spark, BASKETS).withColumn("user_id", F.monotonically_increasing_id())
+    got = {tuple(r["items"]): r["freq"] for r in mn.long_itemsets(b, 0.2, 1).collect()}
+    every = mn.frequent_itemsets(b.select("items"), 0.2).where(F.size("items") > 1)
+    want = {tuple(r["items"]): r["freq"] for r in every.collect()}
+    assert got == want and want
 
 
 def test_frequent_sequences(spark):
