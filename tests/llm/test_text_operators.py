@@ -184,9 +184,18 @@ def test_packing_respects_room_sources_and_copies(spark):
     assert packed.groupby("bin_id")["words"].sum().max() <= 100
     assert packed.groupby(["bin_id", "source"]).size().max() <= 3
     assert packed[packed["doc_id"].between(150, 169)]["bin_id"].is_unique
-    # Two pieces of over half a bin never share one.
-    least = max((packed["words"] > 50).sum(), packed["words"].sum() / 100)
-    assert packed["bin_id"].nunique() <= 1.05 * least
+    plain = []  # The same rule by looking at every bin; only ties between equally full ones may differ.
+    for piece in packed.sort_values("words", ascending=False).itertuples():
+        text = texts[piece.doc_id]
+        fits = [b for b in plain if b["room"] >= piece.words and text not in b["texts"] and b["sources"].count(piece.source) < 3]
+        if not fits:
+            fits = [{"room": 100, "texts": [], "sources": []}]
+            plain += fits
+        best = min(fits, key=lambda b: b["room"])
+        best["room"] -= piece.words
+        best["texts"].append(text)
+        best["sources"].append(piece.source)
+    assert abs(packed["bin_id"].nunique() - len(plain)) <= 2
 
 
 def test_mix_meets_its_targets(spark):
