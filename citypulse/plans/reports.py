@@ -3,8 +3,6 @@ lateness, approximate dashboards, movement flows and groups."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,11 +119,17 @@ def visited_cells(spark: SparkSession, tables: str) -> DataFrame:
     return trajectory.visited_cells(_pings(spark, tables))
 
 
-#: Moves before this time train the next-cell model; later ones score it.
-PREDICTION_SPLIT = datetime(2029, 4, 7, 0, 0, 0)
+def next_cell_predictor(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the next-cell model on the first four fifths of the observed time
+    and score it on the rest."""
+    return next_cell_report(_pings(spark, tables))
 
 
-def next_cell_predictor(spark: SparkSession, tables: str) -> DataFrame:
-    """Train the next-cell model on the first five days and score it on
-    the rest of the week."""
-    return next_cell_report(_pings(spark, tables), PREDICTION_SPLIT)
+def unusual_crowds(spark: SparkSession, tables: str) -> DataFrame:
+    """Visitors of every cell and clock hour against the same hour of the other days."""
+    return reports.unusual_crowds(_pings(spark, tables))
+
+
+def project_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Visitors of each project's points of interest per clock hour."""
+    return reports.project_visits(read_table(spark, tables, "projects"), _pings(spark, tables))

@@ -231,9 +231,8 @@ def test_next_cell_model_scores_held_out_moves(spark, medium):
     for r in report.values():
         assert r["moves"] > 0
         assert 0 <= r["correct"] <= r["covered"] <= r["moves"]
-    # Staying in the same cell is the commonest move, so a learnt model
-    # must beat chance on the later period.
-    assert report["test"]["accuracy"] > 0.2
+    # Most moves return to the cell before the last, so the model must beat guessing just that.
+    assert report["test"]["accuracy"] > report["test"]["return_accuracy"] + 0.05
 
 
 # Odd rows on purpose: a gap just over five minutes, a stay crossing bucket
