@@ -85,6 +85,17 @@ def delete_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return cells.join(keys.select("row_key"), "row_key", "left_anti")
 
 
+def apply_changes(cells: DataFrame, writes: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The current cells after new ``writes`` and row ``deletes(row_key, deleted_at)``.
+
+    A delete removes every cell of its key written at ``deleted_at`` or before;
+    later writes stay.  The order within a batch does not matter, and applying
+    a batch twice gives the same cells."""
+    latest = deletes.groupBy("row_key").agg(F.max("deleted_at").alias("_deleted_at"))
+    every = cells.unionByName(writes).join(latest, "row_key", "left")
+    return latest_per_key(every.where(F.col("_deleted_at").isNull() | (F.col("write_ts") > F.col("_deleted_at"))))
+
+
 def write_time_bounds(cells: DataFrame) -> DataFrame:
     """Earliest and latest write time over all versions (nulls when empty)."""
     return cells.agg(F.min("write_ts").alias("min_write_ts"), F.max("write_ts").alias("max_write_ts"))

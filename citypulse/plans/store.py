@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.operators import store
 from citypulse.session import scratch_folder
-from citypulse.sources.tables import read_table
+from citypulse.sources.tables import SCHEMAS, read_latest, read_table, write_version
 
 #: Default key range: every key of one day, 2029-04-03.
 KEY_RANGE_START = "2029-04-03 00:00:00"
@@ -61,3 +61,15 @@ def bulk_sorted_write(spark: SparkSession, tables: str, path: str | None = None)
     current = store.scan(read_table(spark, tables, "ping_cells")).withColumnRenamed("data", "value")
     store.write_sorted(current, target)
     return spark.read.parquet(target)
+
+
+def change_store(writes: DataFrame, deletes: DataFrame, path: str) -> DataFrame:
+    """Apply a batch of writes and row deletes to the versioned ping store in
+    ``path``; the result becomes its new version."""
+    cells = read_latest(writes.sparkSession, path, SCHEMAS["ping_cells"])
+    return write_version(store.apply_changes(cells, writes, deletes), path)
+
+
+def drop_rows(cells: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """Store ``cells`` without the listed row keys as a new version of the table in ``path``."""
+    return write_version(store.delete_keys(cells, keys), path)

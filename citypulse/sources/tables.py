@@ -7,6 +7,8 @@ lets Spark prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -88,3 +90,19 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as a new version of the table in ``path`` and read it back.
+    Earlier versions stay as they are, so readers are never disturbed and
+    ``df`` may read one of them."""
+    target = f"{path}/version={time.time_ns():020d}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest version that :func:`write_version` finished in ``path``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return spark.read.schema(schema).parquet(max(str(file.getPath().getParent()) for file in files))
