@@ -109,8 +109,11 @@ def heatmap(
     leading ``hour`` column when ``by_hour`` (windows then anchor at each clock
     hour's first ping).  ``horizon`` replaces the data's extent with a fixed
     number of seconds from the first ping.  Empty windows give no rows."""
-    points = with_cell(clean_points(pings), factor)
     bounds_source = usable_pings(pings).select("ts")
+    if horizon is not None and not by_hour:
+        end = bounds_source.select(F.timestamp_add("SECOND", F.lit(int(horizon)), F.min("ts"))).scalar()
+        pings = pings.where(F.col("ts") < end)
+    points = with_cell(clean_points(pings), factor)
     by: list[str] = []
     if by_hour:
         points = points.withColumn("hour", hour_of("ts"))
@@ -142,11 +145,13 @@ def window_grid(bounds: DataFrame, steps: Sequence[int] = DEFAULT_STEPS, by: Seq
     )
 
 
-def _bounds(pings: DataFrame, by_hour: bool) -> tuple[DataFrame, list[str]]:
+def _bounds(pings: DataFrame, by_hour: bool, horizon: int | None = None) -> tuple[DataFrame, list[str]]:
     src = usable_pings(pings).select("ts")
-    if by_hour:
-        return time_bounds(src.withColumn("hour", hour_of("ts")), ["hour"]), ["hour"]
-    return time_bounds(src), []
+    by = ["hour"] if by_hour else []
+    bounds = time_bounds(src.withColumn("hour", hour_of("ts")) if by_hour else src, by)
+    if horizon is not None:
+        bounds = bounds.where("t0 is not null").withColumn("duration", F.lit(int(horizon)).cast("long"))
+    return bounds, by
 
 
 def dense_windows(
@@ -178,13 +183,17 @@ def frame_id(step: Column | str, window_start: Column | str) -> Column:
 
 
 def frame_cells(
-    pings: DataFrame, steps: Sequence[int] = DEFAULT_STEPS, factor: int = DEFAULT_FACTOR, by_hour: bool = False
+    pings: DataFrame,
+    steps: Sequence[int] = DEFAULT_STEPS,
+    factor: int = DEFAULT_FACTOR,
+    by_hour: bool = False,
+    horizon: int | None = None,
 ) -> DataFrame:
     """One row per window, empty ones included: ``(by..., step, window_start,
     data)`` where ``data`` lists the window's cells as ``struct(a, c, o)``
     (latitude, count, longitude) sorted by ``(a, o)``."""
-    bounds, by = _bounds(pings, by_hour)
-    counts = heatmap(pings, steps, factor, by_hour=by_hour)
+    bounds, by = _bounds(pings, by_hour, horizon)
+    counts = heatmap(pings, steps, factor, by_hour=by_hour, horizon=horizon)
     packed = counts.groupBy(*by, "step", "window_start").agg(
         F.sort_array(F.collect_list(F.struct(F.col("lat").alias("a"), F.col("lon").alias("o"), F.col("n").alias("c")))).alias(
             "_cells"
@@ -200,12 +209,16 @@ def frame_cells(
 
 
 def heatmap_frames(
-    pings: DataFrame, steps: Sequence[int] = DEFAULT_STEPS, factor: int = DEFAULT_FACTOR, by_hour: bool = False
+    pings: DataFrame,
+    steps: Sequence[int] = DEFAULT_STEPS,
+    factor: int = DEFAULT_FACTOR,
+    by_hour: bool = False,
+    horizon: int | None = None,
 ) -> DataFrame:
     """One JSON frame per window: ``id = <step>s<window start>`` and
     ``data = {"data":[{"a":lat,"c":n,"o":lon},...]}`` (``{"data":[]}`` when
     the window is empty)."""
-    frames = frame_cells(pings, steps, factor, by_hour)
+    frames = frame_cells(pings, steps, factor, by_hour, horizon)
     by = ["hour"] if by_hour else []
     return frames.select(
         *by, frame_id("step", "window_start").alias("id"), F.to_json(F.struct(F.col("data").alias("data"))).alias("data")

@@ -3,13 +3,16 @@ requested range, for a fixed horizon, and the frames built from them."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citypulse.operators import heatmap as hm
 from citypulse.operators.cleaning import filter_time
-from citypulse.sources.tables import read_table
+from citypulse.session import scratch_folder
+from citypulse.sources.documents import read_documents, write_documents, write_results
+from citypulse.sources.tables import read_table, write_version
 
 
 def heatmap(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,10 +26,14 @@ def hourly_heatmap(spark: SparkSession, tables: str) -> DataFrame:
     return hm.heatmap(read_table(spark, tables, "pings"), by_hour=True)
 
 
-def heatmap_horizon(spark: SparkSession, tables: str, horizon: int = hm.DEFAULT_HORIZON) -> DataFrame:
+def heatmap_horizon(
+    spark: SparkSession, tables: str, horizon: int = hm.DEFAULT_HORIZON, out: str | None = None
+) -> DataFrame:
     """The standalone heatmap: windows for exactly ``horizon`` seconds
-    (four hours) from the first ping, whatever the data's extent."""
-    return hm.heatmap(read_table(spark, tables, "pings"), horizon=horizon)
+    (four hours) from the first ping, whatever the data's extent.  Its frames are stored in ``out``."""
+    pings = read_table(spark, tables, "pings")
+    write_version(hm.heatmap_frames(pings, horizon=horizon), out or scratch_folder(spark, "horizon-frames"))
+    return hm.heatmap(pings, horizon=horizon)
 
 
 #: Default range of the ranged jobs: the busiest requested hour of the week.
@@ -46,10 +53,29 @@ def dense_windows(spark: SparkSession, tables: str) -> DataFrame:
     return hm.dense_windows(read_table(spark, tables, "pings"))
 
 
-def heatmap_frames(spark: SparkSession, tables: str) -> DataFrame:
+def heatmap_frames(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """One JSON frame per window of the whole-table heatmap, keyed by step
-    and window start."""
-    return hm.heatmap_frames(read_table(spark, tables, "pings"))
+    and window start, stored as a version of ``out``."""
+    return write_version(hm.heatmap_frames(read_table(spark, tables, "pings")), out or scratch_folder(spark, "frames"))
+
+
+#: Default days of :func:`frames_by_day`.
+FIRST_DAY = date(2029, 4, 3)
+LAST_DAY = date(2029, 4, 4)
+
+
+def frames_by_day(
+    spark: SparkSession, tables: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, out: str | None = None
+) -> DataFrame:
+    """Store the hourly frames of all days, partitioned by day, and read back
+    those from ``first_day`` to ``last_day``: ``(day, id, data)``.  Only these
+    days' files are read, and a rerun replaces the days it has."""
+    target = out or scratch_folder(spark, "frames-by-day")
+    frames = hm.frame_cells(read_table(spark, tables, "pings"), by_hour=True).select(
+        F.to_date("window_start").alias("day"), hm.frame_id("step", "window_start").alias("id"), "data"
+    )
+    write_results(frames, target, ["day"])
+    return spark.read.schema(frames.schema).parquet(target).where(F.col("day").between(first_day, last_day)).select("day", "id", "data")
 
 
 def unpack_frames(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,9 +95,12 @@ def frames_in_id_range(spark: SparkSession, tables: str, lo: str = FRAME_ID_LO,
     return hm.documents_in_id_range(docs, lo, hi)
 
 
-def export_frame_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly heatmap frames as ``(_id, data)`` documents."""
-    return hm.frame_documents(read_table(spark, tables, "pings"), by_hour=True)
+def export_frame_documents(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Export the hourly heatmap frames to the collection in ``out`` as ``(_id, data)``
+    documents, one JSON line each, and read the collection back."""
+    target = out or scratch_folder(spark, "frame-documents")
+    write_documents(hm.frame_documents(read_table(spark, tables, "pings"), by_hour=True), target)
+    return read_documents(spark, target)
 
 
 def time_bounds(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,19 +3,45 @@ typed ping table, with reject counts."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions.text import split_keep_leading, strip_cr
+from citypulse.operators import heatmap as hm
 from citypulse.operators import ingest, store
+from citypulse.session import scratch_folder
+from citypulse.sources.documents import write_results
 from citypulse.sources.files import exists
-from citypulse.sources.tables import read_table
+from citypulse.sources.tables import SCHEMAS, read_table, write_version
+
+
+def load_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Add the pings of raw ``;`` trajectory lines to the typed table
+    ``<out>/pings``, store the number of lines per outcome in ``<out>/outcomes``, and
+    return the table as stored."""
+    loaded = ingest.load_track_lines(lines)
+    store_typed_pings(loaded, f"{out}/pings")
+    write_version(ingest.line_outcomes(lines), f"{out}/outcomes")
+    return lines.sparkSession.read.schema(loaded.schema).parquet(f"{out}/pings").select(loaded.columns)
+
 
+def load_track_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Load the raw ``;`` trajectory files into a typed ping table: one ping per
+    user and second, bad lines rejected and counted."""
+    return load_lines(read_table(spark, tables, "track_lines"), out or scratch_folder(spark, "track-load"))
 
-def load_track_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed pings from the raw ``;`` trajectory files: one per user and
-    second, bad lines rejected."""
-    return ingest.load_track_lines(read_table(spark, tables, "track_lines"))
+
+def heatmap_from_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """From raw trajectory files to the hourly heatmap in one run.
+
+    Stores the pings and the rejected lines like :func:`load_track_files`, and the
+    frames of every hour in ``<out>/frames``; a rerun changes nothing."""
+    target = out or scratch_folder(spark, "track-heatmap")
+    pings = load_lines(read_table(spark, tables, "track_lines"), target).withColumn("ingest_ts", F.col("ts"))
+    write_results(hm.heatmap_frames(pings, by_hour=True), f"{target}/frames", ["hour"])
+    return hm.heatmap(pings, by_hour=True)
 
 
 def store_typed_pings(pings: DataFrame, path: str) -> None:
@@ -37,10 +63,15 @@ def store_typed_pings(pings: DataFrame, path: str) -> None:
     )
 
 
-def load_csv_track_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The keyed ping store from quoted CSV trajectory files: one payload per
-    row key."""
-    return ingest.load_csv_lines(read_table(spark, tables, "track_csv_lines"))
+def load_csv_track_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Load quoted CSV trajectory files into the keyed ping store
+    ``<out>/cells``: one payload per row key.  Rejected lines are counted in ``<out>/rejects``."""
+    target = out or scratch_folder(spark, "csv-load")
+    lines = read_table(spark, tables, "track_csv_lines")
+    store_keyed_pings(ingest.load_csv_lines(lines), f"{target}/cells", time.time_ns() // 1_000_000)
+    write_version(ingest.csv_reject_counts(lines), f"{target}/rejects")
+    cells = spark.read.schema(SCHEMAS["ping_cells"]).parquet(f"{target}/cells")
+    return store.scan(cells).withColumnRenamed("data", "payload")
 
 
 def store_keyed_pings(keyed: DataFrame, path: str, write_ts: int) -> None:

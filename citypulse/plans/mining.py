@@ -16,7 +16,8 @@ from citypulse.operators.cleaning import filter_time, hour_of, usable_pings
 from citypulse.operators.heatmap import time_bounds
 from citypulse.operators.trajectory import baskets, baskets_of, cell_points, cell_sequences
 from citypulse.plans.heatmaps import RANGE_END, RANGE_START
-from citypulse.sources.tables import read_table
+from citypulse.session import reliable_checkpoint, scratch_folder
+from citypulse.sources.tables import read_table, write_version
 
 #: Support of the standalone whole-table job.
 STANDALONE_SUPPORT = 0.01
@@ -94,25 +95,27 @@ def pattern_documents(
     """Two documents per group (``groups`` holds ``keys..., t0, t1``): the
     itemsets under ``s<T0>e<T1>`` and the rules under ``r<T0>e<T1>``, each a
     JSON array, ``[]`` when empty."""
-    k = list(keys)
-    sets = itemsets.groupBy(*k).agg(
-        F.collect_list(_itemset_json(coords_of("items", factor), F.col("freq"))).alias("_docs")
-    )
-    rls = rules.groupBy(*k).agg(
-        F.collect_list(
-            _rule_json(coords_of("antecedent", factor), coords_of("consequent", factor), F.col("confidence"))
-        ).alias("_docs")
-    )
+    return itemset_docs(groups, itemsets, factor, keys).unionByName(rule_docs(groups, rules, factor, keys))
+
+
+def itemset_docs(groups: DataFrame, itemsets: DataFrame, factor: int, keys: tuple[str, ...]) -> DataFrame:
+    """The itemset documents of :func:`pattern_documents`."""
+    return _docs(groups, itemsets, "s", _itemset_json(coords_of("items", factor), F.col("freq")), keys)
 
-    def docs(prefix: str, agg: DataFrame) -> DataFrame:
-        joined = groups.join(agg, k, "left")
-        return joined.select(
-            *k,
-            bounds_key(prefix, F.col("t0"), F.col("t1")).alias("id"),
-            F.coalesce(F.to_json("_docs"), F.lit("[]")).alias("data"),
-        )
 
-    return docs("s", sets).unionByName(docs("r", rls))
+def rule_docs(groups: DataFrame, rules: DataFrame, factor: int, keys: tuple[str, ...]) -> DataFrame:
+    """The rule documents of :func:`pattern_documents`."""
+    entry = _rule_json(coords_of("antecedent", factor), coords_of("consequent", factor), F.col("confidence"))
+    return _docs(groups, rules, "r", entry, keys)
+
+
+def _docs(groups: DataFrame, found: DataFrame, prefix: str, entry: Column, keys: tuple[str, ...]) -> DataFrame:
+    listed = found.groupBy(*keys).agg(F.collect_list(entry).alias("_docs"))
+    return groups.join(listed, list(keys), "left").select(
+        *keys,
+        bounds_key(prefix, F.col("t0"), F.col("t1")).alias("id"),
+        F.coalesce(F.to_json("_docs"), F.lit("[]")).alias("data"),
+    )
 
 
 def mine_patterns(
@@ -178,39 +181,37 @@ def hourly_patterns(spark: SparkSession, tables: str, support: float = mn.DEFAUL
     return itemsets_table(itemsets.withColumn("hour", ntz_from_seconds("g")), keys=("hour",))
 
 
-def hourly_rules(
-    spark: SparkSession, tables: str, support: float = mn.DEFAULT_SUPPORT, confidence: float = mn.DEFAULT_CONFIDENCE
-) -> DataFrame:
-    """Association rules of each clock hour."""
-    itemsets = hourly_itemsets(read_table(spark, tables, "pings"), support)
-    rules = mn.association_rules(itemsets, confidence, group_col="g")
-    return rules_table(rules.withColumn("hour", ntz_from_seconds("g")), keys=("hour",))
+def hour_bounds(pings: DataFrame) -> DataFrame:
+    """``(g, t0, t1)`` of every clock hour with pings, the hour as whole seconds ``g``."""
+    return time_bounds(usable_pings(pings).select(ntz_seconds(hour_of("ts")).alias("g"), "ts"), ["g"]).select("g", "t0", "t1")
 
 
 def hourly_pattern_documents(
-    pings: DataFrame, support: float = mn.DEFAULT_SUPPORT, confidence: float = mn.DEFAULT_CONFIDENCE
+    pings: DataFrame,
+    support: float = mn.DEFAULT_SUPPORT,
+    confidence: float = mn.DEFAULT_CONFIDENCE,
+    itemsets: DataFrame | None = None,
 ) -> DataFrame:
     """Per clock hour with pings, its itemset and rule documents:
-    ``(hour, id, data)``."""
-    itemsets = hourly_itemsets(pings, support)
+    ``(hour, id, data)``.  ``itemsets`` may hold what :func:`hourly_itemsets` has already found."""
+    if itemsets is None:
+        itemsets = reliable_checkpoint(hourly_itemsets(pings, support))
     rules = mn.association_rules(itemsets, confidence, group_col="g")
-    hours = time_bounds(usable_pings(pings).select(hour_of("ts").alias("hour"), "ts"), ["hour"]).withColumn(
-        "g", ntz_seconds("hour")
-    )
-    docs = pattern_documents(hours.select("g", "t0", "t1"), itemsets, rules, keys=("g",))
+    docs = pattern_documents(hour_bounds(pings), itemsets, rules, keys=("g",))
     return docs.select(ntz_from_seconds("g").alias("hour"), "id", "data")
 
 
 def itemset_documents(spark: SparkSession, tables: str) -> DataFrame:
     """One JSON document per clock hour with that hour's frequent cell sets."""
-    docs = hourly_pattern_documents(read_table(spark, tables, "pings"))
-    return docs.where(F.col("id").startswith("s")).select("id", "data")
+    pings = read_table(spark, tables, "pings")
+    return itemset_docs(hour_bounds(pings), hourly_itemsets(pings), DEFAULT_FACTOR, ("g",)).select("id", "data")
 
 
 def rule_documents(spark: SparkSession, tables: str) -> DataFrame:
     """One JSON document per clock hour with that hour's association rules."""
-    docs = hourly_pattern_documents(read_table(spark, tables, "pings"))
-    return docs.where(F.col("id").startswith("r")).select("id", "data")
+    pings = read_table(spark, tables, "pings")
+    rules = mn.association_rules(reliable_checkpoint(hourly_itemsets(pings)), mn.DEFAULT_CONFIDENCE, group_col="g")
+    return rule_docs(hour_bounds(pings), rules, DEFAULT_FACTOR, ("g",)).select("id", "data")
 
 
 # -- over a time range -----------------------------------------------------
@@ -221,10 +222,19 @@ def patterns_range(
     start: datetime = RANGE_START,
     end: datetime = RANGE_END,
     support: float = mn.DEFAULT_SUPPORT,
+    out: str | None = None,
 ) -> DataFrame:
-    """Frequent co-visited cell sets over ``[start, end)``."""
+    """Frequent co-visited cell sets over ``[start, end)``.  Their document and that of
+    their rules are stored in ``out``, keyed by the first and last ping."""
     pings = filter_time(read_table(spark, tables, "pings"), start, end)
-    return itemsets_table(cell_itemsets(pings, support))
+    itemsets = reliable_checkpoint(cell_itemsets(pings, support))
+    rules = mn.association_rules(itemsets, mn.DEFAULT_CONFIDENCE)
+    # The range is one group of its own.
+    whole = F.lit(0).alias("g")
+    bounds = time_bounds(usable_pings(pings).select("ts")).where("t0 is not null").select(whole, "t0", "t1")
+    docs = pattern_documents(bounds, itemsets.select(whole, "*"), rules.select(whole, "*"), keys=("g",))
+    write_version(docs.drop("g"), out or scratch_folder(spark, "range-patterns"))
+    return itemsets_table(itemsets)
 
 
 # -- routes, tags, predictions ---------------------------------------------
