@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import ingest
 from citypulse.operators.cleaning import hour_of
+from citypulse.plans.erasure import erase_users
 from citypulse.plans.hourly import run_hourly_refresh
 from citypulse.plans.loading import store_keyed_pings, store_typed_pings
+from citypulse.plans.store import change_store
 from citypulse.plans.streams import stream_heatmap
 from citypulse.functions.text import split_keep_leading
 from citypulse.sources.documents import FRAME_DOCUMENT, read_documents, write_documents
-from citypulse.sources.tables import SCHEMAS
+from citypulse.sources.tables import SCHEMAS, read_latest, write_version
 from tests.helpers import BASE, pings_df
 
 
@@ -84,3 +86,30 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
 def test_stream_without_a_closed_hour_has_no_rows(spark, scratch):
     pings_df(spark, [("a", i, 44.8, 0.1) for i in range(5)]).write.parquet(f"{scratch}/pings.parquet")
     assert stream_heatmap(spark, scratch).collect() == []
+
+
+def test_a_batch_of_changes_lasts_and_counts_once(spark, scratch):
+    schema = SCHEMAS["ping_cells"]
+    write_version(spark.createDataFrame([("a", "data", "", "old", 1), ("b", "data", "", "b1", 1), ("c", "meta", "x", "c1", 1)], schema), scratch)
+    writes = spark.createDataFrame([("a", "data", "", "new", 9), ("b", "data", "", "early", 4)], schema)
+    deletes = spark.createDataFrame([("a", 5), ("b", 5), ("b", 2), ("absent", 5)], "row_key string, deleted_at long")
+    for _ in range(2):
+        change_store(writes, deletes, scratch)
+        found = {r["row_key"]: r["value"] for r in read_latest(spark, scratch, schema).collect()}
+        assert found == {"a": "new", "c": "c1"}
+
+
+def test_erased_people_are_gone_and_others_stay(spark, scratch):
+    # Made-up people; the id with a trailing space is another person's.
+    rows = {
+        "pings": [("07", BASE, 1.0, 1.0, 1.0, BASE), ("07 ", BASE, 1.0, 1.0, 1.0, BASE)],
+        "track_lines": [("root/07/a.csv", 1, "x"), ("root/8/07.csv", 1, "x")],
+        "track_csv_lines": [],
+        "ping_cells": [("2029-04-03 08:00:0007", "data", "", "v", 1), ("07", "data", "", "v", 1)],
+        "projects": [("p", "n", 7, 1, []), ("q", "n", 70, 2, None)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{scratch}/in/{name}.parquet")
+    found = {r["table_name"]: (r["n_removed"], r["n_kept"]) for r in erase_users(spark, f"{scratch}/in", ["07"], f"{scratch}/out").collect()}
+    assert found == {name: (1, 1) if values else (0, 0) for name, values in rows.items()}
+    assert [r["user_id"] for r in read_latest(spark, f"{scratch}/out/pings", SCHEMAS["pings"]).collect()] == ["07 "]
