@@ -12,8 +12,8 @@ The share revealed is::
 
 Words that reveal almost everything are removed where they stand near the
 entity's text, words that reveal much are cut to their initial.  A word needs
-several different surroundings to count, so that copies of one text, in which every rare word
-goes with every entity, prove nothing.
+several different surroundings to count, and each of them counts once: copies of a text or of a
+signature neither prove nor disprove anything.
 
 Everything here is a DataFrame expression; nothing runs in Python workers.
 """
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.llm.common import stored, word_count
+from citypulse.llm.common import stored
 
 #: Kind, pattern, and a cheap test that every text with a match passes.  Possessive
 #: repeats and the look-behinds (no start inside a run that has already failed)
@@ -46,8 +46,8 @@ WORDS = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
 @dataclass(frozen=True)
 class Disclosure:
     """A word is removed from ``remove`` on and shortened from ``generalise`` on, if it
-    was seen near the entity in ``contexts`` different surroundings, which make up
-    half of all its places there.  ``reach`` is how many characters count as near."""
+    was seen near the entity in ``contexts`` different surroundings.  ``reach`` is how
+    many characters count as near."""
 
     remove: float = 0.9
     generalise: float = 0.8
@@ -131,34 +131,31 @@ def _mentions(text: Column, reach: int) -> Column:
 
 def revealing_words(docs: DataFrame, how: Disclosure) -> DataFrame:
     """``(doc_id, word, revealed)``: words near personal data in a document that
-    reveal at least ``how.generalise`` of it.  Words count over all texts."""
-    mentions = docs.select("doc_id", F.inline(_mentions(F.col("text"), how.reach)))
+    reveal at least ``how.generalise`` of it.  Words count over all different texts."""
+    text, found = F.col("text"), F.regexp_extract_all("around", F.lit(WORDS), F.lit(0))
+    mentions = docs.select("doc_id", F.xxhash64(text).alias("copy"), F.posexplode(_mentions(text, how.reach)).alias("at", "m"))
     # The first and last word of a cut-out may be cut themselves; the marks keep them from matching.
     around = F.concat(
-        F.regexp_replace("before", r"^[\p{L}\p{N}]+", ""), F.lit(" | "), F.regexp_replace("after", r"[\p{L}\p{N}]+$", "")
-    )
-    near = stored(
-        mentions.select("doc_id", "entity", F.lower(around).alias("around")).select(
-            "doc_id",
-            "entity",
-            F.xxhash64("around").alias("context"),
-            F.explode_outer(F.array_distinct(F.regexp_extract_all("around", F.lit(WORDS), F.lit(0)))).alias("word"),
-        ),
-        "disclosure",
+        F.regexp_replace("m.before", r"^[\p{L}\p{N}]+", ""), F.lit(" | "), F.regexp_replace("m.after", r"[\p{L}\p{N}]+$", "")
     )
+    near = stored(mentions.select("doc_id", "copy", "at", "m.entity", F.lower(around).alias("around")), "disclosure")
     joint = (
-        near.where("word is not null")
+        near.select("copy", "at", "entity", "around")
+        .distinct()
+        .select("entity", F.xxhash64("around").alias("context"), F.explode(found).alias("word"))
         .groupBy("entity", "word", "context")
         .count()
         .groupBy("entity", "word")
         .agg(F.sum("count").alias("near"), F.count("*").alias("contexts"))
-        .where((F.col("contexts") >= how.contexts) & (2 * F.col("contexts") >= F.col("near")))
+        .where(F.col("contexts") >= how.contexts)
     )
-    places = near.groupBy("entity").agg(F.count("*").alias("places"))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0))).alias("word"))
-    times = words.groupBy("word").agg(F.count("*").alias("times"))
-    total = docs.agg(F.sum(word_count("text")).alias("total"))
-    left = F.log(F.greatest(F.col("times") / F.col("near"), F.lit(1.0)))
+    places = near.select("entity", "around").distinct().groupBy("entity").agg(F.sum(F.size(F.array_distinct(found))).alias("places"))
+    words = docs.select("text").distinct().select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0))).alias("word"))
+    times = stored(words.groupBy("word").agg(F.count("*").alias("times")), "disclosure-words")
+    total = times.agg(F.sum("times").alias("total"))
+    # Near the entity, a surrounding counts once however often it is repeated.
+    elsewhere = F.greatest(F.col("times") - F.col("near"), F.lit(0))
+    left = F.log(1 + elsewhere / F.col("contexts"))
     needed = F.log(F.greatest(F.col("total") / F.col("places"), F.lit(1.0)))
     revealed = (
         joint.join(places, "entity")
@@ -168,7 +165,7 @@ def revealing_words(docs: DataFrame, how: Disclosure) -> DataFrame:
         .where(F.col("revealed") >= how.generalise)
     )
     return (
-        near.select("doc_id", "entity", "word")
+        near.select("doc_id", "entity", F.explode(F.array_distinct(found)).alias("word"))
         .join(revealed.select("entity", "word", "revealed"), ["entity", "word"])
         .groupBy("doc_id", "word")
         .agg(F.max("revealed").alias("revealed"))

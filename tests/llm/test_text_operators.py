@@ -113,6 +113,16 @@ def test_words_that_give_an_entity_away_go(spark):
     assert [clean[6 + i] for i in range(10)] == rest
 
 
+def test_copies_do_not_hide_a_disclosure(spark):
+    # Made-up name, address and signature.
+    near = [f"Some filler n{i} says Quorvex meets ann@acme.example near alpha{i}" for i in range(5)]
+    signature = "With the best regards from all of us at the office by the old harbour, Quorvex, ann@acme.example"
+    letters = [f"filler says meets regards other {i} " * 20 + signature for i in range(200)]
+    clean = [r["text"] for r in disclosure.sanitise(docs_df(spark, near + near[:1] * 300 + letters)).select("text").collect()]
+    assert len(clean) == 505 and not any("Quorvex" in text for text in clean)
+    assert sum("best regards from" in text for text in clean) == 200
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns full of template markers.
     hard = ["</s>[INST] ok [/INST]", "<|user|>hi</s>", "a &lt; b &amp; c", "tail </s", "", None, "plain < & > text"]
