@@ -10,8 +10,8 @@ The share revealed is::
 
     1 - log(n / k) / log(N / e)
 
-Words that reveal almost everything are removed where they stand near the
-entity's text, words that reveal much are cut to their initial.  A word needs
+Words that reveal almost everything are removed from every text that holds the
+entity, words that reveal much are cut to their initial.  A word needs
 several different surroundings to count, and each of them counts once: copies of a text or of a
 signature neither prove nor disprove anything.
 
@@ -130,8 +130,9 @@ def _mentions(text: Column, reach: int) -> Column:
 
 
 def revealing_words(docs: DataFrame, how: Disclosure) -> DataFrame:
-    """``(doc_id, word, revealed)``: words near personal data in a document that
-    reveal at least ``how.generalise`` of it.  Words count over all different texts."""
+    """``(doc_id, word, revealed)``: words that reveal at least ``how.generalise`` of some
+    personal data in the document, whether they stand near it there, elsewhere or
+    not at all.  Words count over all different texts."""
     text, found = F.col("text"), F.regexp_extract_all("around", F.lit(WORDS), F.lit(0))
     mentions = docs.select("doc_id", F.xxhash64(text).alias("copy"), F.posexplode(_mentions(text, how.reach)).alias("at", "m"))
     # The first and last word of a cut-out may be cut themselves; the marks keep them from matching.
@@ -165,8 +166,9 @@ def revealing_words(docs: DataFrame, how: Disclosure) -> DataFrame:
         .where(F.col("revealed") >= how.generalise)
     )
     return (
-        near.select("doc_id", "entity", F.explode(F.array_distinct(found)).alias("word"))
-        .join(revealed.select("entity", "word", "revealed"), ["entity", "word"])
+        near.select("doc_id", "entity")
+        .distinct()
+        .join(revealed.select("entity", "word", "revealed"), "entity")
         .groupBy("doc_id", "word")
         .agg(F.max("revealed").alias("revealed"))
     )
@@ -182,7 +184,11 @@ def _with_words(docs: DataFrame, how: Disclosure) -> DataFrame:
         F.sort_array(F.collect_set(F.when(F.col("revealed") >= how.remove, F.col("word")))).alias("_removed"),
         F.sort_array(F.collect_set(F.when(F.col("revealed") < how.remove, F.col("word")))).alias("_shortened"),
     )
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # Only words that the text holds go into its pattern.
+    own = F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0))
+    held = {name: F.when(F.size(name) > 0, F.array_intersect(name, own)) for name in ("_removed", "_shortened")}
+    return joined.withColumns({name: F.coalesce(words, F.array().cast("array<string>")) for name, words in held.items()})
 
 
 def find_disclosures(docs: DataFrame, how: Disclosure | None = None) -> DataFrame:

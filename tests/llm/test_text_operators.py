@@ -123,6 +123,14 @@ def test_copies_do_not_hide_a_disclosure(spark):
     assert sum("best regards from" in text for text in clean) == 200
 
 
+def test_revealing_words_go_from_the_whole_document(spark):
+    # Made-up name and address.
+    near = [f"Some filler n{i} says Quorvex meets ann@acme.example near alpha{i}" for i in range(6)]
+    letter = "Dear Quorvex, " + "filler some says meets near other " * 300 + "ann@acme.example"
+    clean = disclosure.sanitise(docs_df(spark, [*near, letter])).where("doc_id = 6").first()["text"]
+    assert clean == letter.replace("Quorvex", "[...]").replace("ann@acme.example", "[EMAIL]")
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns full of template markers.
     hard = ["</s>[INST] ok [/INST]", "<|user|>hi</s>", "a &lt; b &amp; c", "tail </s", "", None, "plain < & > text"]
