@@ -20,6 +20,7 @@ Everything here is a DataFrame expression; nothing runs in Python workers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,7 @@ PATTERNS = {
 }
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 MENTIONS = "array<struct<entity:string,before:string,after:string>>"
-ZIPPED = "array<struct<before:string,value:string,after:string>>"
+ZIPPED = "array<struct<before:string,value:string>>"
 WORDS = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
 
 
@@ -81,11 +82,8 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _zipped(text: Column, pattern: Column) -> Column:
-    """Every match with the text before it (from the last match) and after it; the last
-    entry has no match."""
-    pieces = F.split(text, pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    return F.arrays_zip(pieces, found, F.slice(pieces, 2, 1 << 30)).cast(ZIPPED)
+    """Every match with the text before it (from the last match); the last entry has no match."""
+    return F.arrays_zip(F.split(text, pattern), F.regexp_extract_all(text, pattern, F.lit(0))).cast(ZIPPED)
 
 
 def _located(kind: str, text: Column, pattern: Column) -> Column:
@@ -113,18 +111,41 @@ def personal_spans(text: Column) -> Column:
 
 
 def _mentions(text: Column, reach: int) -> Column:
+    """Personal data with up to ``reach`` characters of the text on either side.  A word that
+    goes on beyond them is left out."""
+    # One character more shows whether a word goes on.  Every match has a character at least,
+    # so this many pieces always suffice, and the time stays linear.
+    most = reach + 1
+
+    def joined(pieces: Column, cut: Callable[[Column, Column], Column]) -> Column:
+        short = F.transform(pieces, lambda p: F.concat(cut(p["before"], F.lit(most)), F.coalesce(cut(p["value"], F.lit(most)), F.lit(""))))
+        return F.array_join(short, "")
+
+    def whole(side: Column, broken: str) -> Column:
+        return F.when(F.length(side) > reach, F.regexp_replace(side, broken, "")).otherwise(side)
+
     def of(kind: str, pattern: str, hint: str) -> Column:
-        kept = F.filter(_zipped(text, F.lit(pattern)), lambda m: m["value"].isNotNull() & _valid(kind, m["value"]))
         entity = {"email": F.lower, "ip": F.trim}.get(kind, _digits)
-        near = F.transform(
-            kept,
-            lambda m: F.struct(
+
+        def mention(pieces: Column, m: Column, i: Column) -> Column:
+            earlier = F.slice(pieces, F.greatest(i - most, F.lit(0)) + 1, F.least(i, F.lit(most)))
+            before = F.right(F.concat(joined(earlier, F.right), m["before"]), F.lit(most))
+            after = F.left(joined(F.slice(pieces, i + 2, F.lit(most)), F.left), F.lit(most))
+            return F.struct(
                 F.concat(F.lit(f"{kind}:"), entity(m["value"])).alias("entity"),
-                F.right(m["before"], F.lit(reach)).alias("before"),
-                F.left(m["after"], F.lit(reach)).alias("after"),
-            ),
-        )
-        return F.when(text.rlike(hint), near).otherwise(F.array().cast(MENTIONS))
+                whole(before, r"^(?:[\p{L}\p{N}]+|.)").alias("before"),
+                whole(after, r"(?:(?<![\p{L}\p{N}])[\p{L}\p{N}]+|.)$").alias("after"),
+            )
+
+        def near(pieces: Column) -> Column:
+            valid = F.transform(
+                pieces, lambda m, i: F.when(m["value"].isNotNull() & _valid(kind, m["value"]), mention(pieces, m, i))
+            )
+            return F.filter(valid, lambda m: m.isNotNull())
+
+        # The outer array names the pieces, so that they are found once and not for every match.
+        found = F.flatten(F.transform(F.array(_zipped(text, F.lit(pattern))), near))
+        return F.when(text.rlike(hint), found).otherwise(F.array().cast(MENTIONS))
 
     return F.concat(*[of(kind, *rest) for kind, rest in PATTERNS.items()])
 
@@ -135,10 +156,7 @@ def revealing_words(docs: DataFrame, how: Disclosure) -> DataFrame:
     not at all.  Words count over all different texts."""
     text, found = F.col("text"), F.regexp_extract_all("around", F.lit(WORDS), F.lit(0))
     mentions = docs.select("doc_id", F.xxhash64(text).alias("copy"), F.posexplode(_mentions(text, how.reach)).alias("at", "m"))
-    # The first and last word of a cut-out may be cut themselves; the marks keep them from matching.
-    around = F.concat(
-        F.regexp_replace("m.before", r"^[\p{L}\p{N}]+", ""), F.lit(" | "), F.regexp_replace("m.after", r"[\p{L}\p{N}]+$", "")
-    )
+    around = F.concat("m.before", F.lit(" | "), "m.after")
     near = stored(mentions.select("doc_id", "copy", "at", "m.entity", F.lower(around).alias("around")), "disclosure")
     joint = (
         near.select("copy", "at", "entity", "around")

@@ -131,6 +131,20 @@ def test_revealing_words_go_from_the_whole_document(spark):
     assert clean == letter.replace("Quorvex", "[...]").replace("ann@acme.example", "[EMAIL]")
 
 
+def test_numbers_and_addresses_do_not_cut_surroundings(spark):
+    # Made-up names, addresses and a test card number.
+    card = "4111 1111 1111 1111"
+    near = [f"Quorvex, born 198{i}, card {card}, until 0{i}/29, Zelmira n{i}x" for i in range(1, 7)]
+    near += [f"Vantrell b{i}x bob@acme.example, ann@acme.example" for i in range(6)]
+    rest = [" ".join(["born card until acme example bob"] * 300 + [f"n{i}"]) for i in range(10)]
+    found = disclosure.revealing_words(docs_df(spark, near + rest), disclosure.Disclosure()).collect()
+    words = {(r["doc_id"], r["word"]) for r in found}
+    assert {(i, w) for i in range(6) for w in ("quorvex", "zelmira")} | {(i, "vantrell") for i in range(6, 12)} <= words
+    long = "cutword " + "a b " * 14 + "x ann@acme.example, 12 " + "c d " * 14 + "cutword"
+    mention = docs_df(spark, [long]).select(F.inline(disclosure._mentions(F.col("text"), 60))).first()
+    assert mention["before"] == " " + "a b " * 14 + "x " and mention["after"] == ", 12 " + "c d " * 13 + "c d"[:3]
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns full of template markers.
     hard = ["</s>[INST] ok [/INST]", "<|user|>hi</s>", "a &lt; b &amp; c", "tail </s", "", None, "plain < & > text"]
