@@ -41,7 +41,10 @@ PATTERNS = {
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 MENTIONS = "array<struct<entity:string,before:string,after:string>>"
 ZIPPED = "array<struct<before:string,value:string>>"
-WORDS = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
+#: Short words and numbers count too: the corpus tells which of them are common.
+WORDS = r"[\p{L}\p{N}]++"
+#: Not inside what stands for masked personal data.
+NO_MASK = r"(?!(?<=\[)(?:EMAIL|IP|CARD|PHONE)\])"
 
 
 @dataclass(frozen=True)
@@ -193,8 +196,8 @@ def revealing_words(docs: DataFrame, how: Disclosure) -> DataFrame:
 
 
 def _any_of(words: Column) -> Column:
-    """Pattern for the given words (letters only) in any case; nothing for none."""
-    return F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    """Pattern for the given words (letters and digits only) in any case; nothing for none."""
+    return F.concat(F.lit(rf"(?iu)(?<![\p{{L}}\p{{N}}]){NO_MASK}(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
 
 
 def _with_words(docs: DataFrame, how: Disclosure) -> DataFrame:
@@ -227,7 +230,7 @@ def sanitise(docs: DataFrame, how: Disclosure | None = None) -> DataFrame:
     text = F.col("text")
     for kind, (pattern, hint) in PATTERNS.items():
         joined = joined.withColumn("text", F.when(text.rlike(hint), _masked(kind, text, F.lit(pattern))).otherwise(text))
-    shorten = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?=(?:"), F.array_join("_shortened", "|"), F.lit(r")(?![\p{L}\p{N}]))(\p{L})\p{L}*"))
+    shorten = F.concat(F.lit("(?iu)(?="), _any_of(F.col("_shortened")), F.lit(r")([\p{L}\p{N}])[\p{L}\p{N}]*"))
     joined = joined.withColumn("text", F.when(F.size("_removed") > 0, F.regexp_replace(text, _any_of(F.col("_removed")), F.lit("[...]"))).otherwise(text))
     joined = joined.withColumn("text", F.when(F.size("_shortened") > 0, F.regexp_replace(text, shorten, F.lit("$1."))).otherwise(text))
     return joined.select(*docs.columns)

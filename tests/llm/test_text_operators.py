@@ -145,6 +145,15 @@ def test_numbers_and_addresses_do_not_cut_surroundings(spark):
     assert mention["before"] == " " + "a b " * 14 + "x " and mention["after"] == ", 12 " + "c d " * 13 + "c d"[:3]
 
 
+def test_short_names_and_numbers_give_an_entity_away(spark):
+    # Made-up names, staff number and address.
+    near = [f"Some filler n{i} says Ng of E4711 meets IP ann@acme.example near 10.0.0.7 alpha{i}" for i in range(6)]
+    rest = [" ".join(["filler some says of meets near other"] * 300 + [f"n{i}"]) for i in range(10)]
+    clean = {r["doc_id"]: r["text"] for r in disclosure.sanitise(docs_df(spark, near + rest)).select("doc_id", "text").collect()}
+    assert clean[0] == "Some filler n0 says [...] of [...] meets [...] [EMAIL] near [IP] alpha0"
+    assert [clean[6 + i] for i in range(10)] == rest
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns full of template markers.
     hard = ["</s>[INST] ok [/INST]", "<|user|>hi</s>", "a &lt; b &amp; c", "tail </s", "", None, "plain < & > text"]
