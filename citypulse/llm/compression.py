@@ -3,7 +3,7 @@
 Zstandard finds repetition of any kind and length, so one ratio (plain size to
 compressed size) says whether a text repeats itself or is noise.  The ratio of ordinary
 prose rises with length, so every length has a band of its own.  The whole
-text must lie in its band, and so must most of its fixed-size chunks: a long
+text must lie in its band, and so must most of it chunk by chunk: a long
 text can hide bad stretches in a good average.
 """
 
@@ -44,16 +44,15 @@ class Bands:
 
 
 def compression(data: bytes, bands: Bands, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Whole ratio, share of full chunks outside their band, and whether both pass."""
+    """Whole ratio, share of the text in chunks outside their band, and whether both pass.
+    What is left after the full chunks is a chunk too, with the band of its length."""
     if not data:
         return 0.0, 0.0, True
     ratio = len(data) / len(packer.compress(data))
     view = memoryview(data)
-    starts = range(0, len(data) - bands.chunk + 1, bands.chunk)
-    bad = sum(
-        not bands.holds(bands.chunk, bands.chunk / len(packer.compress(view[at : at + bands.chunk]))) for at in starts
-    )
-    share = bad / len(starts) if len(starts) else 0.0
+    chunks = [view[at : at + bands.chunk] for at in range(0, len(data), bands.chunk)]
+    bad = sum(len(part) for part in chunks if not bands.holds(len(part), len(part) / len(packer.compress(part))))
+    share = bad / len(data)
     return ratio, share, bands.holds(len(data), ratio) and share <= bands.bad_chunks
 
 
@@ -79,8 +78,8 @@ def measure_texts(docs: DataFrame, bands: Bands | None = None) -> DataFrame:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (of
     ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier one),
-    ``n_repeat_words``, ``ratio``, ``bad_chunks`` (share of chunks outside
-    their band) and ``in_bands``.  Null counts as empty; an empty text has
+    ``n_repeat_words``, ``ratio``, ``bad_chunks`` (share of the text in
+    chunks outside their band) and ``in_bands``.  Null counts as empty; an empty text has
     zeros and lies in its band.  Existing columns of these names are replaced."""
     bands = bands or Bands()
 

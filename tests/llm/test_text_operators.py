@@ -176,6 +176,16 @@ def test_compression_bands(spark):
     assert [r["in_bands"] for r in found] == [True, False, False]
 
 
+def test_compression_judges_the_end_of_a_text(spark):
+    rng = np.random.default_rng(7)
+    prose = noise(rng, 1400)
+    repeated = ("The same sentence comes again and again. " * 100)[:3600]
+    texts = [prose[:4500] + repeated, prose[:8100], prose[:4100]]
+    found = compression.measure_texts(docs_df(spark, texts)).orderBy("doc_id").collect()
+    assert found[0]["ratio"] < 4 and found[0]["n_repeat_words"] < found[0]["n_words"] / 2
+    assert [r["in_bands"] for r in found] == [False, True, True]
+
+
 def test_repeats_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     shared, junk = noise(rng, 12).split(), ["la"] * 20
