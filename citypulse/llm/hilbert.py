@@ -3,7 +3,8 @@
 Each curve projects the vectors onto a few random directions, shifts the grid at random and
 orders its cells along a Hilbert curve, so that neighbours on the curve are neighbours in the
 projection.  Every curve is cut into equally full ranges.  A query meets the vectors of its
-own range and the two next to it, on every curve; exact inner products rank what it meets.
+own range and the two next to it, on every curve, and of more ranges where these hold too
+few; exact inner products rank what it meets.
 
 A range is a share of the table and not a number of rows: without cluster
 structure, the chance that a true neighbour lies in the window depends on that
@@ -122,7 +123,8 @@ def nearest_vectors(
 ) -> DataFrame:
     """``(query_id, rank, <key>, score)``: the ``k`` nearest found for each row that ``is_query`` (a condition on ``id``) picks.
 
-    Nearness is the inner product in double precision, ties go to smaller ids.
+    Nearness is the inner product in double precision, ties go to smaller ids.  With ``k`` others
+    or fewer, all of them are found.
     Null, zero and non-finite vectors, and vectors of another length than most,
     take no part.  Rows that share an id count as one, with the greatest of their vectors."""
     how = how or Curves()
@@ -146,7 +148,17 @@ def nearest_vectors(
     parts = math.ceil(shape["rows"] / how.ranges / how.chunk)
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
     candidates = ranged.withColumn("part", part)
-    windows = F.sequence(F.col("range") - 1, F.col("range") + 1)
+    held = {(row["curve"], row["range"]): row["count"] for row in ranged.groupBy("curve", "range").count().collect()}
+
+    def width(curve: int, at: int) -> int:
+        """How many ranges on either side it takes to meet ``k`` others; all if there are fewer."""
+        met = (sum(held.get((curve, r), 0) for r in range(at - w, at + w + 1)) for w in range(1, how.ranges))
+        return next((w for w, rows in enumerate(met, 1) if rows > k), how.ranges)
+
+    widths = [F.array(*[F.lit(width(row["curve"], at)) for at in range(how.ranges)]) for row in cuts]
+    wide = F.create_map(*[x for row, each in zip(cuts, widths, strict=True) for x in (F.lit(row["curve"]), each)])
+    reach = wide[F.col("curve")][F.col("range")]
+    windows = F.sequence(F.col("range") - reach, F.col("range") + reach)
     asked = ranged.where(is_query).withColumn("range", F.explode(windows))
     asked = asked.where(F.col("range").between(0, how.ranges - 1))
     # Queries of a range are split as well, so neither side of a call grows with the table.

@@ -225,6 +225,14 @@ def test_nearest_vectors_reach_recall(spark):
     assert hilbert.nearest_vectors(table.limit(0), F.col("id") >= 0).count() == 0
 
 
+def test_small_tables_list_every_vector(spark):
+    rng = np.random.default_rng(8)
+    for n in (2, 21, 40):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 16)))], "vec_id long, embedding array<double>")
+        found = hilbert.nearest_vectors(table, F.col("id") >= 0).toPandas()
+        assert (found.groupby("query_id").size() == min(20, n - 1)).all() and found["query_id"].nunique() == n
+
+
 def test_packing_respects_room_sources_and_copies(spark):
     rng = np.random.default_rng(5)
     texts = [noise(rng, int(n)) for n in rng.integers(1, 90, 150)] + ["a copied text"] * 20 + [noise(rng, 250)]
