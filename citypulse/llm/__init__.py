@@ -2,8 +2,8 @@
 
 Each module holds one operator on DataFrames: quality scoring, disclosure
 control, near-duplicate detection, chat formatting, compression rules, token
-count rollups, repeated-passage removal, vector search, packing and source
-mixing.  ``jobs`` applies each of them to a folder of tables.
+count rollups, repeated-passage removal, vector search, packing, source
+mixing, conversation repair, whitening and toxicity scoring.  ``jobs`` applies each of them to a folder of tables.
 """
 
 import sys

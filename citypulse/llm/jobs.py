@@ -10,7 +10,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import chat, compression, disclosure, hilbert, mixing, packing, quality, repeats, simhash
+from citypulse.llm import (
+    chat,
+    compression,
+    disclosure,
+    hilbert,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+    whitening,
+)
 
 #: Scores from here on count as good: dropping a good text costs more than keeping a poor one.
 GOOD = 0.3
@@ -97,3 +109,16 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages of 35 words or more that occur elsewhere."""
     cut = repeats.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity, with labels learnt from four fifths of them."""
+    labels = _table(spark, tables, "labels").where(~held_out())
+    scored = toxicity.score_toxicity(_table(spark, tables, "documents"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def white_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    found = whitening.whiten(_table(spark, tables, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
