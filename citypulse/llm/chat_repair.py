@@ -206,6 +206,9 @@ def repair_edits(faults: DataFrame) -> DataFrame:
         "array<string>", lambda codes, ahead, entry, last: block_edits(codes, np.array(ahead), int(entry), bool(last))[0]
     )
     kind = faults.schema["conv_id"].dataType.simpleString()
+    # A first block that is not full is a whole conversation: most are, and need no checkpoints.
+    whole = (F.col("block") == 0) & (F.size("codes") < FIRST_BLOCK)
+    short, blocks = blocks.where(whole), blocks.where(~whole)
     ahead = blocks.select("conv_id", "block", costs("codes").alias("costs")).groupBy("conv_id").applyInPandas(
         _costs_ahead, f"conv_id {kind}, block long, ahead array<long>, last boolean"
     )
@@ -213,7 +216,9 @@ def repair_edits(faults: DataFrame) -> DataFrame:
     entries = with_costs.select("conv_id", "block", exits("codes", "ahead").alias("exits")).groupBy("conv_id").applyInPandas(
         _entries, f"conv_id {kind}, block long, entry int"
     )
-    scripts = _with(with_costs, entries).select("conv_id", "start", edits("codes", "ahead", "entry", "last").alias("script"))
+    at_end = {"ahead": F.array(*[F.lit(int(c)) for c in ENDING]).cast("array<long>"), "last": F.lit(True), "entry": F.lit(0)}
+    entered = _with(with_costs, entries).unionByName(short.withColumns(at_end))
+    scripts = entered.select("conv_id", "start", edits("codes", "ahead", "entry", "last").alias("script"))
     each = scripts.select(F.col("conv_id").alias("_conv"), "start", F.posexplode("script").alias("at", "edits"))
     here = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("number") == F.col("start") + F.col("at"))
     steps = faults.join(each, here).select(
