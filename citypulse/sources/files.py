@@ -43,3 +43,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store the path names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, in whatever store it lies."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(target) and store.getFileStatus(target).isDirectory()

@@ -10,7 +10,8 @@ Each micro-batch (``foreachBatch``) is idempotent under replay after a
 restart from the checkpoint:
 
 1. its counted pings go to a staging table partitioned by ``(hour,
-   batch_id)``, the hours it touched and its largest ``ingest_ts`` to two
+   batch_id)``, pings that came after their hour closed to a table of late ones,
+   the hours it touched and the largest ``ingest_ts`` so far to two
    small per-batch tables (all replaced on replay);
 2. hours that are now closed and not yet emitted are found from the small
    hours table, their staged pings are read by partition pruning (never the
@@ -18,6 +19,8 @@ restart from the checkpoint:
    partitioned by hour (dynamic partition overwrite, so a replay rewrites the
    same partitions).
 
+:func:`repair_late_hours` later computes the hours of late pings again.
+
 The staging table plays the part of operator state, kept in durable storage
 rather than executor memory: an open hour's pings are bounded by the hour.
 """
@@ -25,15 +28,18 @@ rather than executor memory: an open hour's pings are bounded by the hour.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from citypulse.operators.cleaning import hour_of
-from citypulse.sources.files import exists
-from citypulse.sources.tables import SCHEMAS
+from citypulse.operators.cleaning import hour_of, usable_pings
+from citypulse.sources.documents import write_results
+from citypulse.sources.files import exists, is_folder
+from citypulse.sources.tables import SCHEMAS, table_path
+from citypulse.session import scratch_table
 
 DEFAULT_LATENESS_S = 600
 STAGED_SCHEMA = T.StructType(
@@ -41,6 +47,25 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
+def table_stream(spark: SparkSession, tables: str, name: str = "pings") -> DataFrame:
+    """A ping table as a stream, whether it is one Parquet file or a folder of them."""
+    path = table_path(tables, name)
+    if is_folder(spark, path):
+        return ping_stream(spark, path)
+    return ping_stream(spark, tables, f"{name}.parquet")
+
+
+def land_arrivals(pings: DataFrame, folder: str, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    """Add the pings that arrived after ``after``, up to and including ``until``, to the feed in
+    ``folder``, as a gateway would deliver them, and return that feed as a stream."""
+    if after is not None:
+        pings = pings.where(F.col("ingest_ts") > F.lit(after))
+    if until is not None:
+        pings = pings.where(F.col("ingest_ts") <= F.lit(until))
+    pings.write.mode("append").parquet(folder)
+    return ping_stream(pings.sparkSession, folder)
+
+
 def ping_stream(
     spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -76,9 +101,12 @@ def closed_hours_job(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         hour = hour_of("ts")
         close = F.timestamp_add("SECOND", F.lit(3600 + lateness), hour)
-        batch.agg(F.max("ingest_ts").alias("max_ingest")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(f"{progress_path}/batch_id={batch_id}")
+        latest = batch.agg(F.max("ingest_ts").alias("max_ingest"))
+        if batch_id:
+            latest = latest.union(spark.read.parquet(f"{progress_path}/batch_id={batch_id - 1}")).agg(F.max("max_ingest").alias("max_ingest"))
+        latest.write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
+        late = usable_pings(batch).where(F.col("ingest_ts") >= close).withColumn("hour", hour)
+        late.write.mode("overwrite").parquet(f"{work_dir}/late/batch_id={batch_id}")
         counted = (
             batch.where(F.col("ts").isNotNull() & (F.col("ingest_ts") < close))
             .withColumn("hour", hour)
@@ -91,7 +119,7 @@ def closed_hours_job(
         counted.select("hour").distinct().write.mode("overwrite").parquet(f"{hours_path}/batch_id={batch_id}")
         counted.unpersist()
 
-        clock = spark.read.parquet(progress_path).agg(F.max("max_ingest")).first()[0]
+        clock = spark.read.parquet(f"{progress_path}/batch_id={batch_id}").first()[0]
         if clock is None:
             return
         seen = spark.read.schema("hour timestamp_ntz").parquet(f"{hours_path}/batch_id=*")
@@ -117,6 +145,31 @@ def closed_hours_job(
     return writer.start()
 
 
+def repair_late_hours(spark: SparkSession, work_dir: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compute the stored hours with late pings again from all their pings, and return every hour
+    that ever had a late one.
+
+    Only these hours' results are replaced.  The late pings seen are noted once the
+    results are stored, so a repair without new ones changes nothing."""
+    late_schema = T.StructType([*SCHEMAS["pings"].fields, *STAGED_SCHEMA.fields[-2:]])
+    late = spark.read.schema(late_schema).parquet(f"{work_dir}/late")
+    fresh = late
+    if exists(spark, f"{work_dir}/repaired"):
+        done = spark.read.schema("batch_id long").parquet(f"{work_dir}/repaired")
+        fresh = late.join(F.broadcast(done.distinct()), "batch_id", "left_anti")
+    # One row per clock hour, and one per micro-batch.
+    hours = [r["hour"] for r in fresh.select("hour").distinct().collect()]
+    if hours:
+        batches = scratch_table(fresh.select("batch_id").distinct(), "repaired-batches")
+        every = late
+        if exists(spark, f"{work_dir}/staged"):
+            every = spark.read.schema(STAGED_SCHEMA).parquet(f"{work_dir}/staged").unionByName(late)
+        result = compute(every.where(F.col("hour").isin(hours)).drop("hour", "batch_id"))
+        write_results(result, f"{work_dir}/output", ["hour"])
+        batches.write.mode("append").parquet(f"{work_dir}/repaired")
+    return late.select("hour").distinct()
+
+
 def upsert_job(
     stream: DataFrame,
     table_path: str,
