@@ -188,12 +188,15 @@ def frame_cells(
     factor: int = DEFAULT_FACTOR,
     by_hour: bool = False,
     horizon: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per window, empty ones included: ``(by..., step, window_start,
     data)`` where ``data`` lists the window's cells as ``struct(a, c, o)``
-    (latitude, count, longitude) sorted by ``(a, o)``."""
+    (latitude, count, longitude) sorted by ``(a, o)``.  ``counts`` may hold what
+    :func:`heatmap` has already found for the same pings."""
     bounds, by = _bounds(pings, by_hour, horizon)
-    counts = heatmap(pings, steps, factor, by_hour=by_hour, horizon=horizon)
+    if counts is None:
+        counts = heatmap(pings, steps, factor, by_hour=by_hour, horizon=horizon)
     packed = counts.groupBy(*by, "step", "window_start").agg(
         F.sort_array(F.collect_list(F.struct(F.col("lat").alias("a"), F.col("lon").alias("o"), F.col("n").alias("c")))).alias(
             "_cells"
@@ -214,11 +217,12 @@ def heatmap_frames(
     factor: int = DEFAULT_FACTOR,
     by_hour: bool = False,
     horizon: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One JSON frame per window: ``id = <step>s<window start>`` and
     ``data = {"data":[{"a":lat,"c":n,"o":lon},...]}`` (``{"data":[]}`` when
-    the window is empty)."""
-    frames = frame_cells(pings, steps, factor, by_hour, horizon)
+    the window is empty).  ``counts`` as in :func:`frame_cells`."""
+    frames = frame_cells(pings, steps, factor, by_hour, horizon, counts)
     by = ["hour"] if by_hour else []
     return frames.select(
         *by, frame_id("step", "window_start").alias("id"), F.to_json(F.struct(F.col("data").alias("data"))).alias("data")

@@ -114,6 +114,14 @@ def load_track_lines(lines: DataFrame, markers: Sequence[str] = DEFAULT_MARKERS)
     return best.select("row_key", "_w.user_id", "_w.ts", "_w.lat", "_w.lon")
 
 
+def bad_lines(lines: DataFrame, markers: Sequence[str] = DEFAULT_MARKERS) -> DataFrame:
+    """Lines that cannot be loaded: ``(line_number, reason, line)``, without a final carriage return.
+    The reason is the first of ``missing_fields``, ``bad_number`` and ``bad_time``."""
+    text = lines.select(F.col("line_no").alias("line_number"), strip_cr("line").alias("line"))
+    checked = raw_line_checks(drop_headers(text, markers)).where(F.col("reject_reason").isNotNull())
+    return checked.select("line_number", F.col("reject_reason").alias("reason"), "line")
+
+
 def line_outcomes(lines: DataFrame, markers: Sequence[str] = DEFAULT_MARKERS) -> DataFrame:
     """Lines of ``.csv`` files per load outcome: ``header``,
     ``missing_fields``, ``bad_number``, ``bad_time``, ``superseded`` (a later

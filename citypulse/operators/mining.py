@@ -80,8 +80,12 @@ def closed_itemsets(
     key_col: str = "user_id",
     items_col: str = "items",
     need: int | None = None,
+    confidence: float | None = None,
 ) -> DataFrame:
-    """All closed frequent itemsets of one set of baskets: ``(items, freq)``.
+    """All closed frequent itemsets of one set of baskets: ``(items, freq)``, and with
+    ``confidence`` also ``rules``, the items outside the set that at least this share of its baskets
+    hold, if they are frequent with it: ``struct(item, confidence)``, sorted.  All
+    other rules follow from these, as a set has the baskets of the closed set around it.
 
     A frequent set is closed when no superset lies in the same baskets.  The
     closed sets are a lossless summary of all frequent sets: a set is
@@ -107,8 +111,10 @@ def closed_itemsets(
     item_type = baskets.schema[items_col].dataType.elementType
     checkpoint_dir(spark)
     n = baskets.count()
+    rule = T.StructType([T.StructField("item", item_type), T.StructField("confidence", T.DoubleType())])
     if n == 0:
-        return _empty_itemsets(spark, item_type, grouped=False)
+        nothing = _empty_itemsets(spark, item_type, grouped=False)
+        return nothing if confidence is None else nothing.withColumn("rules", F.lit(None).cast(T.ArrayType(rule)))
     need = min_count(support, n) if need is None else need
     entries = baskets.select(F.col(key_col).alias("key"), F.explode(F.array_distinct(items_col)).alias("item"))
     frequent = entries.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= need)
@@ -140,7 +146,13 @@ def closed_itemsets(
                 )
             )
         )
-        found.append(closed.where(F.size("items") > 0).select("items", F.col("sup").alias("freq")))
+        told = closed.where(F.size("items") > 0)
+        if confidence is not None:
+            share = F.col("c").cast("double") / F.col("sup").cast("double")
+            strong = counts.where((F.col("c") >= need) & (F.col("c") < F.col("sup")) & (share >= confidence))
+            rules = F.sort_array(F.collect_list(F.struct("item", share.alias("confidence")))).alias("rules")
+            told = told.join(strong.groupBy("path").agg(rules), "path", "left")
+        found.append(told.select("items", F.col("sup").alias("freq"), *(["rules"] if confidence is not None else [])))
         nxt = (
             counts.where(F.col("c") >= need)
             .join(closed.select("path", "items", "e"), "path")
@@ -165,7 +177,10 @@ def closed_itemsets(
     out = found[0]
     for level in found[1:]:
         out = out.unionByName(level)
-    return out.select("items", F.col("freq").cast("long").alias("freq"))
+    out = out.withColumn("freq", F.col("freq").cast("long"))
+    if confidence is None:
+        return out
+    return out.withColumn("rules", F.coalesce("rules", F.array().cast(T.ArrayType(rule))))
 
 
 def long_itemsets(

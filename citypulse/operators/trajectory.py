@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.grid import DEFAULT_FACTOR, cell_degrees, coords_of, unpack_x, unpack_y
 from citypulse.functions.text import ntz_seconds
 from citypulse.operators.cleaning import clean_points, with_cell
+from citypulse.operators.ordering import with_running_number
 from citypulse.session import reliable_checkpoint
 
 
@@ -40,6 +41,21 @@ def trajectories(pings: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
     )
 
 
+#: Points of a full trajectory piece.
+PIECE_SIZE = 1000
+
+
+def trajectory_pieces(pings: DataFrame, size: int = PIECE_SIZE, factor: int = DEFAULT_FACTOR) -> DataFrame:
+    """Each user's trajectory in numbered pieces of ``size`` points: ``(user_id, piece, points, n)``.
+
+    Joined in order, a user's pieces are the row of :func:`trajectories`; only the last can be
+    shorter.  A user's pings are numbered by several tasks, so no task holds them all."""
+    numbered = with_running_number(cell_points(pings, factor), ["user_id"], ["ts"])
+    point = F.struct("ts", "lat", "lon", cell_degrees("y", factor).alias("cell_lat"), cell_degrees("x", factor).alias("cell_lon"))
+    piece = (F.floor((F.col("number") - 1) / size) + 1).alias("piece")
+    return numbered.groupBy("user_id", piece).agg(F.sort_array(F.collect_list(point)).alias("points"), F.count("*").alias("n"))
+
+
 def first_visits(pings: DataFrame, factor: int = DEFAULT_FACTOR, by: Sequence[str] = ()) -> DataFrame:
     """Earliest time of each ``(by..., user_id, cell)``; reduced map-side, so
     a user with very many pings collapses to its few distinct cells."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import heatmap as hm
 from citypulse.operators.cleaning import filter_time
-from citypulse.session import scratch_folder
+from citypulse.session import scratch_folder, scratch_table
 from citypulse.sources.documents import read_documents, write_documents, write_results
 from citypulse.sources.tables import read_table, write_version
 
@@ -21,9 +21,13 @@ def heatmap(spark: SparkSession, tables: str) -> DataFrame:
     return hm.heatmap(read_table(spark, tables, "pings"))
 
 
-def hourly_heatmap(spark: SparkSession, tables: str) -> DataFrame:
-    """The heatmap of each clock hour, windows anchored at the hour's first ping."""
-    return hm.heatmap(read_table(spark, tables, "pings"), by_hour=True)
+def hourly_heatmap(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The heatmap of each clock hour, windows anchored at the hour's first ping.  One JSON frame per
+    window is stored in ``out`` by hour; a rerun replaces the hours it has."""
+    pings = read_table(spark, tables, "pings")
+    counts = scratch_table(hm.heatmap(pings, by_hour=True), "hourly-heatmap")
+    write_results(hm.heatmap_frames(pings, by_hour=True, counts=counts), out or scratch_folder(spark, "hourly-frames"), ["hour"])
+    return counts
 
 
 def heatmap_horizon(
@@ -32,8 +36,9 @@ def heatmap_horizon(
     """The standalone heatmap: windows for exactly ``horizon`` seconds
     (four hours) from the first ping, whatever the data's extent.  Its frames are stored in ``out``."""
     pings = read_table(spark, tables, "pings")
-    write_version(hm.heatmap_frames(pings, horizon=horizon), out or scratch_folder(spark, "horizon-frames"))
-    return hm.heatmap(pings, horizon=horizon)
+    counts = scratch_table(hm.heatmap(pings, horizon=horizon), "horizon-heatmap")
+    write_version(hm.heatmap_frames(pings, horizon=horizon, counts=counts), out or scratch_folder(spark, "horizon-frames"))
+    return counts
 
 
 #: Default range of the ranged jobs: the busiest requested hour of the week.

@@ -13,7 +13,7 @@ from citypulse.operators import heatmap as hm
 from citypulse.operators import ingest, store
 from citypulse.session import scratch_folder
 from citypulse.sources.documents import write_results
-from citypulse.sources.files import exists
+from citypulse.sources.files import exists, read_large_files
 from citypulse.sources.tables import SCHEMAS, read_table, write_version
 
 
@@ -27,6 +27,17 @@ def load_lines(lines: DataFrame, out: str) -> DataFrame:
     return lines.sparkSession.read.schema(loaded.schema).parquet(f"{out}/pings").select(loaded.columns)
 
 
+def load_text_files(spark: SparkSession, pattern: str, out: str) -> DataFrame:
+    """Load trajectory text files, such as ``root/*/Trajectory/*.csv``, like :func:`load_lines`.  A file may be
+    of any size; several tasks read it."""
+    return load_lines(read_large_files(spark, pattern), out)
+
+
+def bad_line_report(spark: SparkSession, pattern: str) -> DataFrame:
+    """Which lines of a trajectory text file are bad, by line number and reason."""
+    return ingest.bad_lines(read_large_files(spark, pattern))
+
+
 def load_track_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Load the raw ``;`` trajectory files into a typed ping table: one ping per
     user and second, bad lines rejected and counted."""

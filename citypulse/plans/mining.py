@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.functions.grid import DEFAULT_FACTOR, FINE_FACTOR, coords_of
+from citypulse.functions.grid import DEFAULT_FACTOR, FINE_FACTOR, cell_coord, coords_of
 from citypulse.functions.text import ntz_from_seconds, ntz_seconds, split_keep_leading, time_key
 from citypulse.operators import mining as mn
 from citypulse.operators.cleaning import filter_time, hour_of, usable_pings
@@ -17,6 +17,7 @@ from citypulse.operators.heatmap import time_bounds
 from citypulse.operators.trajectory import baskets, baskets_of, cell_points, cell_sequences
 from citypulse.plans.heatmaps import RANGE_END, RANGE_START
 from citypulse.session import reliable_checkpoint, scratch_folder
+from citypulse.sources.documents import write_results
 from citypulse.sources.tables import read_table, write_version
 
 #: Support of the standalone whole-table job.
@@ -150,18 +151,28 @@ def mine_patterns(
     return s_doc.unionByName(r_doc)
 
 
-def standalone_patterns(spark: SparkSession, tables: str) -> DataFrame:
+def standalone_patterns(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The standalone job: co-visited cell sets over the whole table at the
     fine grid (factor 10000) and support 0.01, as the closed frequent sets
-    with their frequencies.
+    with their frequencies and rules.
 
     At this grid and support a single user's basket holds over a hundred
     frequent cells, so the full list of frequent sets (every subset of every
     closed set) cannot be written out; the closed sets carry the same
-    information exactly.
+    information exactly.  Each comes with its ``rules``: the further cells that at least 80% of its users
+    visit too.  All are stored in ``out``, keyed by the first and last ping time; a rerun replaces them.
     """
-    found = mn.closed_itemsets(baskets(read_table(spark, tables, "pings"), FINE_FACTOR), STANDALONE_SUPPORT)
-    return itemsets_table(found, FINE_FACTOR)
+    pings = read_table(spark, tables, "pings")
+    found = mn.closed_itemsets(baskets(pings, FINE_FACTOR), STANDALONE_SUPPORT, confidence=mn.DEFAULT_CONFIDENCE)
+
+    def rule(r: Column) -> Column:
+        cell = cell_coord(r["item"], FINE_FACTOR)
+        return F.struct(cell["latitude"].alias("latitude"), cell["longitude"].alias("longitude"), r["confidence"].alias("confidence"))
+
+    sets = found.select(coords_of("items", FINE_FACTOR).alias("items"), F.col("freq").alias("frequency"), F.transform("rules", rule).alias("rules"))
+    bounds = time_bounds(usable_pings(pings).select("ts")).select(bounds_key("s", F.col("t0"), F.col("t1")).alias("id"))
+    keyed = sets.crossJoin(F.broadcast(bounds))
+    return write_version(keyed, out or scratch_folder(spark, "standalone-patterns")).drop("id")
 
 
 def hourly_baskets(pings: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
@@ -175,9 +186,14 @@ def hourly_itemsets(pings: DataFrame, support: float = mn.DEFAULT_SUPPORT, facto
     return mn.grouped_frequent_itemsets(hourly_baskets(pings, factor), "g", support)
 
 
-def hourly_patterns(spark: SparkSession, tables: str, support: float = mn.DEFAULT_SUPPORT) -> DataFrame:
-    """Frequent co-visited cell sets of each clock hour."""
-    itemsets = hourly_itemsets(read_table(spark, tables, "pings"), support)
+def hourly_patterns(
+    spark: SparkSession, tables: str, support: float = mn.DEFAULT_SUPPORT, out: str | None = None
+) -> DataFrame:
+    """Frequent co-visited cell sets of each clock hour.  The documents of their sets and rules are stored
+    in ``out`` by hour; a rerun replaces the hours it has."""
+    pings = read_table(spark, tables, "pings")
+    itemsets = reliable_checkpoint(hourly_itemsets(pings, support))
+    write_results(hourly_pattern_documents(pings, itemsets=itemsets), out or scratch_folder(spark, "hourly-patterns"), ["hour"])
     return itemsets_table(itemsets.withColumn("hour", ntz_from_seconds("g")), keys=("hour",))
 
 
@@ -265,18 +281,15 @@ def tag_itemsets(tag_lines: DataFrame, support: float = TAG_SUPPORT) -> DataFram
     return mn.frequent_itemsets(tag_baskets(tag_lines), support)
 
 
-def tag_patterns(spark: SparkSession, tables: str, support: float = TAG_SUPPORT) -> DataFrame:
-    """Frequent tag sets over the tag-line baskets, items in code-point order."""
-    found = tag_itemsets(read_table(spark, tables, "tag_lines"), support)
-    return found.select("items", F.col("freq").alias("frequency"))
-
-
-def tag_rules(
-    spark: SparkSession, tables: str, support: float = TAG_SUPPORT, confidence: float = mn.DEFAULT_CONFIDENCE
+def tag_patterns(
+    spark: SparkSession, tables: str, support: float = TAG_SUPPORT, out: str | None = None
 ) -> DataFrame:
-    """Rules between tags at confidence 0.8."""
-    found = tag_itemsets(read_table(spark, tables, "tag_lines"), support)
-    return mn.association_rules(found, confidence).select("antecedent", "consequent", "confidence")
+    """Frequent tag sets over the tag-line baskets, items in code-point order.  Their rules at confidence 0.8
+    are stored in ``out``."""
+    found = reliable_checkpoint(tag_itemsets(read_table(spark, tables, "tag_lines"), support))
+    rules = mn.association_rules(found, mn.DEFAULT_CONFIDENCE).select("antecedent", "consequent", "confidence")
+    write_version(rules, out or scratch_folder(spark, "tag-rules"))
+    return found.select("items", F.col("freq").alias("frequency"))
 
 
 def predicted_cells(

@@ -114,6 +114,11 @@ def trajectories(spark: SparkSession, tables: str) -> DataFrame:
     return trajectory.trajectories(_pings(spark, tables))
 
 
+def trajectory_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's trajectory in numbered pieces of a thousand points."""
+    return trajectory.trajectory_pieces(_pings(spark, tables))
+
+
 def visited_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's distinct cells in first-visit order."""
     return trajectory.visited_cells(_pings(spark, tables))

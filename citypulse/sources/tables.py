@@ -101,8 +101,13 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The latest version that :func:`write_version` finished in ``path``."""
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest version that :func:`write_version` finished in ``path``, if there is one."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
     files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return spark.read.schema(schema).parquet(max(str(file.getPath().getParent()) for file in files))
+    return max((str(file.getPath().getParent()) for file in files or []), default=None)
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest version that :func:`write_version` finished in ``path``."""
+    return spark.read.schema(schema).parquet(latest_version(spark, path))

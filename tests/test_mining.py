@@ -170,3 +170,18 @@ def test_closed_itemsets_give_every_frequent_set(spark):
             for sub in itertools.combinations(s, k):
                 derived[sub] = max(derived.get(sub, 0), f)
     assert derived == brute_itemsets(BASKETS, 0.2)
+
+
+def test_closed_sets_carry_their_rules(spark):
+    baskets = [[1, 2, 3], [1, 2, 3, 4], [1, 2], [2, 3, 4], [1, 2, 3, 4], [5]]
+    rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(baskets)], "user_id string, items array<long>")
+    found = mn.closed_itemsets(rows, 0.3, confidence=0.6).collect()
+    assert len(found) > 3
+
+    def held(items):
+        return sum(set(items) <= set(b) for b in baskets)
+
+    for r in found:
+        others = {c: held([*r["items"], c]) for c in range(1, 6) if c not in r["items"]}
+        want = [(c, n / held(r["items"])) for c, n in others.items() if n >= 2 and n / held(r["items"]) >= 0.6]
+        assert [tuple(x) for x in r["rules"]] == want
