@@ -5,17 +5,21 @@ up to ``max_repeats`` times what it has; what a full source cannot take goes to
 the others by weight.  A source that is to take ``r`` times its words takes
 ``floor(r)`` whole copies of each document for certain.  The rest is a Pareto
 sample: a document's random odds ``u / (1 - u)`` are divided by its inclusion
-odds ``p / (1 - p)``, and the documents ranked lowest are taken until the
-source's words are reached; the last place goes to the document that fits it
-best.
-
-The cut in that ranking is found from word totals per source and rank range,
-then exactly within the one range where it falls.  So no source is ever ranked
-in one task, the cuts are one row per source, and texts are not shuffled.
+odds, and documents are taken from the lowest rank on while they fit into the
+source's words.  Inclusion odds fall with the root of a document's length, so that a few
+long ones do not make up a source's share; what they have in common
+within a source does not change its order.
+
+Ranks are passed in a few sweeps.  A sweep ends at the first document that is too long for what is left, which
+is found from word totals per source and rank range, then exactly within the one range
+where it falls; the next sweep skips it and all others that are too long.  So no source is
+ever ranked in one task, a sweep leaves one row per source, and texts are not shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +27,18 @@ from citypulse.llm.common import stored, word_count
 
 #: Rank ranges per source.
 RANGES = 4096
+#: Words of a document whose inclusion odds are one to one.
+USUAL_WORDS = 500
 #: Equal steps of the uniform draw: as many as a double holds exactly.
 STEPS = 1 << 52
 
 
-def _draw(seed: int) -> Column:
-    """Uniform number in (0, 1), fixed by the row's id and text."""
-    return (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(STEPS)) + 0.5) / F.lit(float(STEPS))
+def _place(size: str, seed: int) -> Column:
+    """Rank of a document, from 0 to 1, fixed by its id and text."""
+    drawn = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(STEPS)) + 0.5) / F.lit(float(STEPS))
+    inclusion = F.sqrt(F.lit(float(USUAL_WORDS)) / F.greatest(F.col(size), F.lit(1)))
+    ratio = drawn / (1 - drawn) / inclusion
+    return ratio / (1 + ratio)
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = 3, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -57,6 +66,35 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3, weights: tuple[int, .
     return found.withColumn("target", target).select("source", "source_size", "target")
 
 
+def _sweep(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``state(name, low, left)`` with ``stop``, the place of the first document after ``low`` that does not fit into the words
+    left once those before it are taken (null if all fit), and ``used``, the words of those.  Longer documents
+    than ``left`` are passed over."""
+    open_rows = (
+        rows.join(F.broadcast(state), F.col("source").eqNullSafe(F.col("name")))
+        .where((F.col("place") > F.col("low")) & (F.col("size") <= F.col("left")))
+        .select("name", "low", "left", "size", "place", F.floor(F.col("place") * RANGES).alias("range"))
+    )
+    keys = ["name", "low", "left"]
+    upto = Window.partitionBy("name").orderBy("range")
+    ranges = open_rows.groupBy(*keys, "range").agg(F.sum("size").alias("words"))
+    ranges = ranges.withColumn("before", F.sum("words").over(upto) - F.col("words"))
+    full = ranges.where((F.col("before") <= F.col("left")) & (F.col("before") + F.col("words") > F.col("left")))
+    full = full.select(F.col("name").alias("_name"), F.col("range").alias("_range"), "before")
+    # One row per source, like the state.
+    inside = open_rows.join(F.broadcast(full), F.col("name").eqNullSafe(F.col("_name")) & (F.col("range") == F.col("_range")))
+    inside = inside.groupBy(*keys, "before", "place").agg(F.sum("size").alias("words"))
+    running = F.col("before") + F.sum("words").over(Window.partitionBy("name").orderBy("place"))
+    stops = (
+        inside.withColumn("_upto", running)
+        .where(F.col("_upto") > F.col("left"))
+        .groupBy("name")
+        .agg(F.min(F.struct("place", (F.col("_upto") - F.col("words")).alias("used"))).alias("first"))
+        .select(F.col("name").alias("_name"), F.col("first.place").alias("stop"), F.col("first.used").alias("used"))
+    )
+    return state.join(stops, F.col("name").eqNullSafe(F.col("_name")), "left").select(*keys, "stop", "used")
+
+
 def mix_sources(
     docs: DataFrame, max_repeats: int = 3, weights: tuple[int, ...] = (1, 2, 3), seed: int = 11
 ) -> DataFrame:
@@ -65,83 +103,45 @@ def mix_sources(
     ``copies`` says how often the mix takes a document, 0 to ``max_repeats``
     times.  Null texts have no words.  A null source is a source of its own.
     The draw depends on id, text and seed alone: reruns agree, and rows equal
-    in all of these are taken equally often.  A source's words miss its target
-    by less than the document ranked at the cut has.
+    in all of these are taken equally often.  No source exceeds its target, and what it lacks is
+    less than the shortest document (with its equal rows) that could still be taken.
     Existing columns of these names are replaced."""
-    measured = docs.select("doc_id", "source", word_count("text").alias("size"), _draw(seed).alias("draw"))
-    rows = stored(measured, "mixing")
+    sized = docs.select("doc_id", "source", "text", word_count("text").alias("size"))
+    rows = stored(sized.select("source", "size", _place("size", seed).alias("place")), "mixing")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, max_repeats, weights), "mixing-targets")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    plan = targets.select(
-        F.col("source").alias("_source"),
-        F.floor(share).alias("_whole"),
-        (share - F.floor(share)).alias("_part"),
-        (F.col("target") - F.floor(share) * F.col("source_size")).alias("_need"),
-    )
-    # Inclusion odds are one number per source, so ranks within it follow this order.
-    odds = (F.col("draw") / (1 - F.col("draw"))) / (F.col("_part") / (1 - F.col("_part")))
-    ranked = (
-        rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .where(F.col("_part") > 0)
-        .select("_source", "_need", "size", "draw", odds.alias("_rank"), F.floor(F.col("draw") * RANGES).alias("_range"))
-    )
-    upto = Window.partitionBy("_source").orderBy("_range")
-    ranges = (
-        ranked.groupBy("_source", "_need", "_range")
-        .agg(F.sum("size").alias("_words"))
-        .withColumn("_before", F.sum("_words").over(upto) - F.col("_words"))
-        .where((F.col("_before") < F.col("_need")) & (F.col("_before") + F.col("_words") >= F.col("_need")))
-        .select(F.col("_source").alias("_at"), F.col("_range").alias("_in"), "_before")
-    )
-    at_cut = (
-        ranked.join(ranges, F.col("_source").eqNullSafe(F.col("_at")) & (F.col("_range") == F.col("_in")))
-        .groupBy("_source", "_need", "_range", "_before", "_rank", "draw")
-        .agg(F.sum("size").alias("_words"))
-    )
-    running = F.sum("_words").over(Window.partitionBy("_source", "_range").orderBy("_rank"))
-    cuts = (
-        at_cut.withColumn("_upto", F.col("_before") + running)
-        .groupBy("_source", "_need", "_range", "_before")
-        .agg(F.max(F.when(F.col("_upto") <= F.col("_need"), F.struct("_upto", "draw"))).alias("_last"))
-        .select(
-            F.col("_source").alias("_of"),
-            F.coalesce("_last.draw", F.col("_range") / F.lit(float(RANGES))).alias("_cut"),
-            (F.col("_need") - F.coalesce("_last._upto", "_before")).alias("_left"),
-        )
-    )
-    cuts = stored(cuts, "mixing-cuts")
-    # The place at the cut goes to the document that fits what is left best, if any beats leaving it empty.
-    misfit = F.abs(F.col("size") - F.col("_left"))
-    fitted = (
-        ranked.join(cuts, F.col("_source").eqNullSafe(F.col("_of")))
-        .where((F.col("draw") > F.col("_cut")) & (misfit < F.col("_left")))
-        .groupBy("_source")
-        .agg(F.min(F.struct(misfit, F.col("_rank"), "draw"))["draw"].alias("_extra"))
-        .withColumnRenamed("_source", "_to")
-    )
-    decisions = targets.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left").join(
-        cuts, F.col("source").eqNullSafe(F.col("_of")), "left"
-    ).join(fitted, F.col("source").eqNullSafe(F.col("_to")), "left")
-    decisions = stored(
-        decisions.select(
-            F.col("source").alias("_name"),
-            "source_size",
-            "target",
-            "_whole",
-            F.coalesce("_cut", F.lit(0.0)).alias("_cut"),
-            F.coalesce("_extra", F.lit(0.0)).alias("_extra"),
-        ),
-        "mixing-decisions",
-    )
+    # A share a rounding error below a whole number is that number.
+    whole = F.floor(share + 1e-9)
+    targets = targets.withColumns({"whole": whole, "left": F.col("target") - whole * F.col("source_size")})
+    state = targets.select(F.col("source").alias("name"), F.lit(0.0).alias("low"), "left").where("left >= 1")
+    sweeps = []
+    while not state.isEmpty():
+        sweeps.append(stored(_sweep(rows, state), "mixing-sweep"))
+        state = sweeps[-1].where("stop is not null and left - used >= 1")
+        state = state.select("name", F.col("stop").alias("low"), (F.col("left") - F.col("used")).alias("left"))
+    decisions = targets.select(F.col("source").alias("_name"), "source_size", "target", "whole")
+    if sweeps:
+        every = reduce(DataFrame.unionByName, sweeps)
+        taken = every.groupBy(F.col("name").alias("_of")).agg(F.collect_list(F.struct("low", "left", "stop")).alias("sweeps"))
+        decisions = decisions.join(taken, F.col("_name").eqNullSafe(F.col("_of")), "left").drop("_of")
+    else:
+        decisions = decisions.withColumn("sweeps", F.lit(None).cast("array<struct<low:double,left:double,stop:double>>"))
+    # One row per source.
+    decisions = stored(decisions.withColumnsRenamed({c: f"_{c}" for c in ("source_size", "target", "whole", "sweeps")}), "mixing-decisions")
     made = ["size", "source_size", "target", "copies"]
-    return (
-        docs.drop(*made)
-        .withColumns({"size": word_count("text"), "_draw": _draw(seed)})
-        .join(decisions, F.col("source").eqNullSafe(F.col("_name")))
-        .withColumn("_sampled", (F.col("_draw") <= F.col("_cut")) | (F.col("_draw") == F.col("_extra")))
-        .withColumn("copies", (F.col("_whole") + F.col("_sampled").cast("int")).cast("int"))
-        .select(*[c for c in docs.columns if c not in made], *made)
+    rest = [c for c in docs.columns if c not in made]
+    measured = docs.select(*rest, word_count("text").alias("size")).withColumn("_place", _place("size", seed))
+    sampled = F.exists(
+        "_sweeps",
+        lambda s: (F.col("_place") > s["low"])
+        & (F.col("size") <= s["left"])
+        & (s["stop"].isNull() | (F.col("_place") < s["stop"])),
+    )
+    copies = F.col("_whole") + F.coalesce(sampled, F.lit(False)).cast("int")
+    mixed = measured.join(decisions, F.col("source").eqNullSafe(F.col("_name")))
+    return mixed.select(
+        *rest, "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), copies.cast("int").alias("copies")
     )
 
 
