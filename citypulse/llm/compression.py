@@ -24,15 +24,25 @@ from citypulse.llm.common import words
 @dataclass(frozen=True)
 class Bands:
     """``bands`` holds ``(bytes, lowest, highest)``: from that length on, until
-    the next entry, a ratio has to lie between the two.  Prose compresses 1.5
-    times at half a kilobyte and 2 to 3 times from ten on; encoded or random
-    characters stay under 1.35, repeated sentences pass 4."""
+    the next entry, a ratio has to lie between the two.
+
+    The limits follow labelled prose in four languages, one band per doubling of
+    length: under one good text in a hundred lies above them, and most of those of 2 KB and more that
+    repeat themselves do.  Encoded or random characters stay under 1.35.  Other languages or other
+    compression levels need limits of their own."""
 
     bands: tuple[tuple[int, float, float], ...] = (
         (0, 0.0, 3.0),
-        (512, 1.35, 3.5),
-        (2048, 1.4, 4.0),
-        (16384, 1.4, 5.0),
+        (256, 0.0, 1.95),
+        (512, 1.35, 2.06),
+        (1024, 1.35, 2.18),
+        (2048, 1.4, 2.23),
+        (4096, 1.4, 2.36),
+        (8192, 1.4, 2.46),
+        (16384, 1.4, 2.56),
+        (32768, 1.4, 2.64),
+        (65536, 1.4, 2.75),
+        (131072, 1.4, 2.9),
     )
     chunk: int = 4096
     bad_chunks: float = 0.3

@@ -14,6 +14,7 @@ never named and never count.
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -22,8 +23,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citypulse.sources.files import exists
+
 #: How the vocabulary's authors split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of spaces, or of other characters, is cut after this many: splitting a longer one by
+#: :data:`SPLIT` takes more stack than a task has.
+LONGEST_RUN = 10_000
+LONG_RUN = re.compile(rf"\s{{{LONGEST_RUN}}}|\S{{{LONGEST_RUN}}}")
 KEYS = ["source", "lang", "tokenizer"]
 DELTAS = "batch string, attempt string, source string, lang string, tokenizer string, documents long, tokens long"
 COMMITS = "batch string, attempt string, committed_at timestamp"
@@ -35,9 +42,18 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def _pieces(text: str) -> Iterator[str]:
+    start = 0
+    for run in LONG_RUN.finditer(text):
+        yield text[start : run.end()]
+        start = run.end()
+    yield text[start:]
+
+
 def count_tokens(docs: DataFrame, ranks_file: str, version: str) -> DataFrame:
     """``docs`` with ``tokens`` and ``tokenizer`` (``version``).  ``ranks_file`` is a
-    ``.tiktoken`` file on the machine that starts the job.  Null and empty texts have no tokens."""
+    ``.tiktoken`` file on the machine that starts the job.  Null and empty texts have no tokens.
+    Runs over :data:`LONGEST_RUN` characters with or without spaces are counted in pieces of that length."""
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -45,11 +61,25 @@ def count_tokens(docs: DataFrame, ranks_file: str, version: str) -> DataFrame:
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(ranks.value)
         for texts in batches:
-            yield pd.Series([len(encoding.encode_ordinary(text or "")) for text in texts], dtype="int64")
+            counts = [sum(len(encoding.encode_ordinary(piece)) for piece in _pieces(text or "")) for text in texts]
+            yield pd.Series(counts, dtype="int64")
 
     return docs.withColumns({"tokens": tokens("text"), "tokenizer": F.lit(version)})
 
 
+def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changed between two states of a corpus, each ``(doc_id, source, lang, tokenizer, tokens)``, as
+    :func:`commit_batch` takes it: new, deleted and revised documents.
+
+    A document that moved to another source, language or tokenizer is deleted there and new here.  Rows
+    that share all of these and the id count as one document, with the most tokens; so do null ids."""
+    nothing = F.lit(None).cast("long")
+    old = before.select("doc_id", *KEYS, F.col("tokens").alias("old_tokens"), nothing.alias("new_tokens"))
+    new = after.select("doc_id", *KEYS, nothing.alias("old_tokens"), F.col("tokens").alias("new_tokens"))
+    both = old.unionByName(new).groupBy("doc_id", *KEYS).agg(F.max("old_tokens").alias("old_tokens"), F.max("new_tokens").alias("new_tokens"))
+    return both.where(~F.col("old_tokens").eqNullSafe(F.col("new_tokens"))).drop("doc_id")
+
+
 def commit_batch(changes: DataFrame, store: str, batch: str) -> None:
     """Add ``changes(source, lang, tokenizer, old_tokens, new_tokens)`` to ``store`` as ``batch``.
 
@@ -72,8 +102,8 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> None:
 
 def _read(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
     """A table of the store, empty before the first write."""
-    # An append of no rows makes the folder, so a new store reads like an empty one.
-    spark.createDataFrame([], schema).write.mode("append").parquet(f"{store}/{table}")
+    if not exists(spark, f"{store}/{table}"):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{store}/{table}")
 
 
