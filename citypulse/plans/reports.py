@@ -11,7 +11,8 @@ from citypulse.functions.grid import DEFAULT_FACTOR, cell_degrees, unpack_x, unp
 from citypulse.operators import cleaning, reports, trajectory
 from citypulse.operators.prediction import next_cell_report
 from citypulse.plans.heatmaps import RANGE_END, RANGE_START
-from citypulse.sources.tables import read_table
+from citypulse.session import scratch_folder
+from citypulse.sources.tables import read_table, write_version
 
 
 def _pings(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,6 +59,14 @@ def cell_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return reports.cell_visitors(_pings(spark, tables))
 
 
+def publishable_heatmap(spark: SparkSession, tables: str, min_users: int = 3, out: str | None = None) -> DataFrame:
+    """An hourly heatmap without cells of fewer than ``min_users`` people.  The pings left out are
+    counted per clock hour in ``out``."""
+    published, left_out = reports.publishable_heatmap(_pings(spark, tables), min_users)
+    write_version(left_out, out or scratch_folder(spark, "unpublished-pings"))
+    return published
+
+
 def approx_cell_visitors(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct users per cell per clock hour."""
     return reports.approx_cell_visitors(_pings(spark, tables))
