@@ -244,7 +244,7 @@ def whiten(
     fixed = stored(fixed.select("id", "x"), "fixed-vectors")
     shape = fixed.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if shape is None:
-        return _listed(fixed.select("id", *_nothing()), vectors, key)
+        return fixed.select("id", *_nothing()).withColumnRenamed("id", key)
     fixed = fixed.where(F.size("x") == shape["length"])
     found = fit_spectrum(fixed, shape["length"])
     values, axes = _refined(fixed, found)
@@ -261,7 +261,7 @@ def whiten(
     kind = fixed.schema["id"].dataType.simpleString()
     white = stored(fixed.mapInPandas(project, f"id {kind}, deviation decimal(38,0), parts array<double>"), "whitened")
     if not count:
-        return _listed(fixed.select("id", *_nothing()).limit(0), vectors, key)
+        return fixed.select("id", *_nothing()).limit(0).withColumnRenamed("id", key)
     pairs = [(i, j) for i in range(count) for j in range(i, count)]
     errors = [F.abs(F.covar_pop(F.col("parts")[i], F.col("parts")[j]) - float(i == j)) for i, j in pairs]
     error = white.agg(F.array_max(F.array(*errors)).alias("identity_error"))
@@ -274,13 +274,9 @@ def whiten(
         F.array(*[F.lit(s) for s in shares])[F.col("at")].alias("explained"),
         "identity_error",
     ]
-    return _listed(each.select("id", *columns), vectors, key)
+    return each.select("id", *columns).withColumnRenamed("id", key)
 
 
 def _nothing() -> list:
     types = {"component": "int", "n": "long", "deviation": "decimal(38,0)", "whitened": "double", "explained": "double"}
     return [F.lit(None).cast(kind).alias(name) for name, kind in {**types, "identity_error": "double"}.items()]
-
-
-def _listed(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
-    return rows.withColumnRenamed("id", key)
