@@ -16,6 +16,8 @@ scalar subqueries, so neither needs a shuffle of the pings.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,15 +81,16 @@ def window_counts(
 ) -> DataFrame:
     """Count pings per ``(by..., step, window_start, cell)``.
 
-    ``cells`` holds ``by..., ts, cell``; ``bounds_source`` holds ``by..., ts``
-    and defines ``t0`` and ``d`` of each group.
+    ``cells`` holds ``by..., ts, cell``, and ``n`` where a row stands for several
+    pings; ``bounds_source`` holds ``by..., ts`` and defines ``t0`` and ``d`` of each group.
     """
     pts = _attach_bounds(cells, bounds_source, by, horizon)
     offset = F.timestamp_diff("SECOND", F.col("t0"), F.col("ts"))
-    exploded = pts.select(*by, "cell", "t0", "limit", offset.alias("off"), _steps_col(steps).alias("step"))
+    weight = F.col("n") if "n" in cells.columns else F.lit(1).cast("long")
+    exploded = pts.select(*by, "cell", "t0", "limit", weight.alias("n"), offset.alias("off"), _steps_col(steps).alias("step"))
     k = F.floor(F.col("off") / F.col("step")).cast("long")
     bucketed = exploded.where(F.col("off") >= 0).withColumn("k", k).where(F.col("k") * F.col("step") < F.col("limit"))
-    counted = bucketed.groupBy(*by, "step", "k", "cell", "t0").agg(F.count(F.lit(1)).alias("n"))
+    counted = bucketed.groupBy(*by, "step", "k", "cell", "t0").agg(F.sum("n").alias("n"))
     return counted.select(
         *by,
         "step",
@@ -104,12 +107,21 @@ def heatmap(
     factor: int = DEFAULT_FACTOR,
     by_hour: bool = False,
     horizon: int | None = None,
+    span: tuple[datetime | None, datetime | None] = (None, None),
 ) -> DataFrame:
     """Heatmap of the ping feed: ``(step, window_start, lat, lon, n)``, with a
     leading ``hour`` column when ``by_hour`` (windows then anchor at each clock
     hour's first ping).  ``horizon`` replaces the data's extent with a fixed
-    number of seconds from the first ping.  Empty windows give no rows."""
+    number of seconds from the first ping.  Empty windows give no rows.
+
+    Only pings from the first to before the second time of ``span`` are counted, but
+    windows stay anchored at the first ping of all."""
     bounds_source = usable_pings(pings).select("ts")
+    start, end = span
+    if start is not None:
+        pings = pings.where(F.col("ts") >= F.lit(start))
+    if end is not None:
+        pings = pings.where(F.col("ts") < F.lit(end))
     if horizon is not None and not by_hour:
         end = bounds_source.select(F.timestamp_add("SECOND", F.lit(int(horizon)), F.min("ts"))).scalar()
         pings = pings.where(F.col("ts") < end)
@@ -247,6 +259,40 @@ def unpack_frames(frames: DataFrame) -> DataFrame:
     )
 
 
+def span_of_ids(lo: str, hi: str, step: int) -> tuple[datetime | None, datetime | None] | None:
+    """Times that hold the windows of ``step`` with ``lo <= id <= hi``, to the minute: the start, and the
+    end of the last window.  None stands for no bound, and for the whole if no id fits.
+
+    Within a step, ids sort as their times do."""
+    prefix = f"{step}s"
+    if not (lo <= prefix or lo.startswith(prefix)) or hi < prefix:
+        return None
+    first, last = (_minute_of(bound[len(prefix) :]) if bound.startswith(prefix) else None for bound in (lo, hi))
+    return first, last and last + timedelta(seconds=60 + step)
+
+
+def _minute_of(time_text: str) -> datetime | None:
+    """The minute that a whole time starts with; None for part of a time and other text."""
+    try:
+        minute = datetime.fromisoformat(time_text[:16])
+    except ValueError:
+        return None
+    return minute if minute.isoformat(timespec="minutes") == time_text[:16] else None
+
+
+def frames_of_ids(pings: DataFrame, lo: str, hi: str, steps: Sequence[int] = DEFAULT_STEPS) -> DataFrame:
+    """:func:`frame_documents` of the whole input whose id lies in the closed range ``[lo, hi]``.
+
+    Only pings of windows that can lie in the range are counted."""
+    spans = {step: span for step in steps if (span := span_of_ids(lo, hi, step)) is not None}
+    # Without any fitting step, one is built over and then filtered to nothing.
+    parts = [
+        frame_cells(pings, [step], counts=heatmap(pings, [step], span=span)) for step, span in (spans or {steps[0]: (None, None)}).items()
+    ]
+    documents = reduce(DataFrame.unionByName, parts).select(frame_id("step", "window_start").alias("_id"), "data")
+    return documents_in_id_range(documents, lo, hi)
+
+
 def documents_in_id_range(documents: DataFrame, lo: str, hi: str, column: str = "_id") -> DataFrame:
     """Documents whose id lies in the closed range ``[lo, hi]`` (string order)."""
     return documents.where(F.col(column).between(F.lit(lo), F.lit(hi)))

@@ -5,6 +5,8 @@ them, so they need neither the pings nor another removal of repeats."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,7 @@ from citypulse.functions.grid import DEFAULT_FACTOR, cell_degrees, unpack_x, unp
 from citypulse.functions.text import ntz_seconds
 from citypulse.operators.blocks import block_of, levels_in, range_blocks
 from citypulse.operators.cleaning import clean_points, with_cell
+from citypulse.operators.heatmap import DEFAULT_STEPS, window_counts
 from citypulse.operators.joins import join_small
 from citypulse.session import scratch_table
 
@@ -26,6 +29,11 @@ def second_counts(pings: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
     return with_cell(clean_points(pings), factor).groupBy("ts", "cell").agg(F.count("*").alias("n"))
 
 
+def heatmap_of_counts(counts: DataFrame, steps: Sequence[int] = DEFAULT_STEPS, factor: int = DEFAULT_FACTOR) -> DataFrame:
+    """The heatmap of the pings that ``counts`` stands for: ``(step, window_start, lat, lon, n)``."""
+    return window_counts(counts, counts.select("ts"), steps, factor=factor)
+
+
 def heatmaps_of_ranges(counts: DataFrame, ranges: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
     """``(request_id, lat, lon, n)``: pings per cell in each ``[start_ts, end_ts)`` of ``ranges(request_id, start_ts, end_ts)``, to the second.
 

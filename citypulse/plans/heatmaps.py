@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import heatmap as hm
 from citypulse.operators.cleaning import filter_time
+from citypulse.operators.second_counts import SECOND_COUNTS, heatmap_of_counts
 from citypulse.session import scratch_folder, scratch_table
 from citypulse.sources.documents import read_documents, write_documents, write_results
-from citypulse.sources.tables import read_table, write_version
+from citypulse.sources.tables import read_latest, read_table, write_version
 
 
 def heatmap(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,9 +48,14 @@ RANGE_END = datetime(2029, 4, 3, 9, 0, 0)
 
 
 def heatmap_range(
-    spark: SparkSession, tables: str, start: datetime = RANGE_START, end: datetime = RANGE_END
+    spark: SparkSession, tables: str, start: datetime = RANGE_START, end: datetime = RANGE_END, counts: str | None = None
 ) -> DataFrame:
-    """Heatmap of ``[start, end)``, anchored at the range's first ping."""
+    """Heatmap of ``[start, end)``, anchored at the range's first ping.
+
+    ``counts`` may name a folder of stored counts per second and cell, such as
+    ``requested_heatmaps`` keeps; the pings are not read then."""
+    if counts is not None:
+        return heatmap_of_counts(filter_time(read_latest(spark, counts, SECOND_COUNTS), start, end))
     return hm.heatmap(filter_time(read_table(spark, tables, "pings"), start, end))
 
 
@@ -96,8 +102,7 @@ FRAME_ID_HI = "10s2029-04-03T08:30"
 
 def frames_in_id_range(spark: SparkSession, tables: str, lo: str = FRAME_ID_LO, hi: str = FRAME_ID_HI) -> DataFrame:
     """Frame documents of the whole-table heatmap with ``lo <= _id <= hi``."""
-    docs = hm.frame_documents(read_table(spark, tables, "pings"), by_hour=False)
-    return hm.documents_in_id_range(docs, lo, hi)
+    return hm.frames_of_ids(read_table(spark, tables, "pings"), lo, hi)
 
 
 def export_frame_documents(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from citypulse.operators.cleaning import filter_time, hour_of, usable_pings
 from citypulse.operators.heatmap import time_bounds
 from citypulse.operators.trajectory import baskets, baskets_of, cell_points, cell_sequences
 from citypulse.plans.heatmaps import RANGE_END, RANGE_START
-from citypulse.session import reliable_checkpoint, scratch_folder
+from citypulse.session import reliable_checkpoint, scratch_folder, scratch_table
 from citypulse.sources.documents import write_results
 from citypulse.sources.tables import read_table, write_version
 
@@ -259,7 +259,8 @@ def frequent_routes(
     spark: SparkSession, tables: str, support: float = ROUTE_SUPPORT, max_len: int = ROUTE_MAX_LEN
 ) -> DataFrame:
     """Frequent ordered cell sequences in users' first-visit orders."""
-    seqs = cell_sequences(read_table(spark, tables, "pings"))
+    # Read by the count and by every pass of the search.
+    seqs = scratch_table(cell_sequences(read_table(spark, tables, "pings")), "cell-sequences")
     found = mn.frequent_sequences(seqs, support, max_len)
     return found.select(
         F.transform("sequence", lambda e: coords_of(F.array(e))[0]).alias("sequence"), F.col("freq").alias("frequency")

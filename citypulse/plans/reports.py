@@ -3,16 +3,19 @@ lateness, approximate dashboards, movement flows and groups."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions.grid import DEFAULT_FACTOR, cell_degrees, unpack_x, unpack_y
 
 from citypulse.operators import cleaning, reports, trajectory
+from citypulse.operators.forecast import HOURLY_MODEL, forecast_day, learn_hourly_users
 from citypulse.operators.prediction import next_cell_report
 from citypulse.plans.heatmaps import RANGE_END, RANGE_START
 from citypulse.session import scratch_folder
-from citypulse.sources.tables import read_table, write_version
+from citypulse.sources.tables import latest_version, read_latest, read_table, write_version
 
 
 def _pings(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,6 +142,22 @@ def next_cell_predictor(spark: SparkSession, tables: str) -> DataFrame:
     return next_cell_report(_pings(spark, tables))
 
 
+#: Default day of :func:`crowd_forecast`.
+FORECAST_DAY = datetime(2029, 4, 8)
+
+
+def crowd_forecast(spark: SparkSession, tables: str, day: datetime = FORECAST_DAY, out: str | None = None) -> DataFrame:
+    """People expected in every cell and hour of ``day``, beside those who came.
+
+    The model learned from the six days before is stored in ``out`` under its day; a later run
+    forecasts from there and reads only the pings of ``day`` itself."""
+    pings = _pings(spark, tables)
+    path = f"{out or scratch_folder(spark, 'crowd-forecast')}/{day:%Y-%m-%d}"
+    if latest_version(spark, path) is None:
+        write_version(learn_hourly_users(pings, day), path)
+    return forecast_day(read_latest(spark, path, HOURLY_MODEL), pings, day)
+
+
 def unusual_crowds(spark: SparkSession, tables: str) -> DataFrame:
     """Visitors of every cell and clock hour against the same hour of the other days."""
     return reports.unusual_crowds(_pings(spark, tables))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from citypulse.functions.grid import cell_index, pack_cell, unpack_x, unpack_y
 from citypulse.functions.text import time_key
 from citypulse.operators import heatmap as hm
+from citypulse.plans import heatmaps, requests
+from citypulse.sources.tables import read_table
 from tests.helpers import BASE, pings_df
 
 
@@ -95,3 +97,28 @@ def test_horizon_ignores_later_pings(spark):
     pings = pings_df(spark, [("a", 0, 1.0, 1.0), ("b", 7, 1.0, 1.0), ("c", 30, 1.0, 1.0)])
     rows = hm.heatmap(pings, steps=(5,), horizon=10).collect()
     assert sorted((r.window_start - BASE).seconds for r in rows) == [0, 5]
+
+
+def test_frames_of_ids_equal_filtered_frames(spark, sf0001):
+    pings = read_table(spark, sf0001, "pings").where("ts < timestamp_ntz'2029-04-02 03:00:00'")
+    every = {r["_id"]: r["data"] for r in hm.frame_documents(pings, by_hour=False).collect()}
+    ranges = [
+        ("10s2029-04-02T01:00", "10s2029-04-02T01:20:05"),
+        ("10s2029-04-02T02:3", "15s2029-04-02T00:1"),
+        ("15s2029-04-02T02:00:10", "9"),
+        ("", "10s"),
+        ("5s2029-04-02T00:59:61", "5s2029-04-02T01:05:00x"),
+        ("6", "7"),
+    ]
+    for lo, hi in ranges:
+        found = {r["_id"]: r["data"] for r in hm.frames_of_ids(pings, lo, hi).collect()}
+        assert found == {key: data for key, data in every.items() if lo <= key <= hi}, (lo, hi)
+
+
+def test_heatmap_of_a_range_from_stored_counts(spark, sf0001, scratch):
+    requests.requested_heatmaps(spark, sf0001, scratch)
+    start, end = datetime(2029, 4, 3, 7, 30), datetime(2029, 4, 4)
+    direct = heatmaps.heatmap_range(spark, sf0001, start, end)
+    stored = heatmaps.heatmap_range(spark, sf0001, start, end, counts=scratch)
+    assert stored.count() > 100
+    assert sorted(stored.collect()) == sorted(direct.collect())
