@@ -207,12 +207,14 @@ def hourly_pattern_documents(
     support: float = mn.DEFAULT_SUPPORT,
     confidence: float = mn.DEFAULT_CONFIDENCE,
     itemsets: DataFrame | None = None,
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Per clock hour with pings, its itemset and rule documents:
-    ``(hour, id, data)``.  ``itemsets`` may hold what :func:`hourly_itemsets` has already found."""
+    ``(hour, id, data)``.  ``itemsets`` and ``rules`` may hold what has already been found."""
     if itemsets is None:
         itemsets = reliable_checkpoint(hourly_itemsets(pings, support))
-    rules = mn.association_rules(itemsets, confidence, group_col="g")
+    if rules is None:
+        rules = mn.association_rules(itemsets, confidence, group_col="g")
     docs = pattern_documents(hour_bounds(pings), itemsets, rules, keys=("g",))
     return docs.select(ntz_from_seconds("g").alias("hour"), "id", "data")
 
