@@ -44,7 +44,10 @@ def heatmaps_of_ranges(counts: DataFrame, ranges: DataFrame, factor: int = DEFAU
     blocks = scratch_table(blocks, "range-blocks")
     level = F.explode(F.array(*[F.lit(at) for at in levels_in(blocks)]).cast("array<int>"))
     each = counts.select("cell", "n", ntz_seconds("ts").alias("second"), level.alias("level"))
-    sums = each.groupBy("level", block_of(F.col("second"), F.col("level")).alias("block"), "cell").agg(F.sum("n").alias("n"))
+    each = each.select("level", block_of(F.col("second"), F.col("level")).alias("block"), "cell", "n")
+    # Few of the short blocks are asked for; the others need no sums.
+    asked_for = join_small(each, blocks.select("level", "block").distinct(), ["level", "block"])
+    sums = asked_for.groupBy("level", "block", "cell").agg(F.sum("n").alias("n"))
     found = join_small(sums, blocks, ["level", "block"]).groupBy("request_id", "cell").agg(F.sum("n").alias("n"))
     return found.select(
         "request_id",
