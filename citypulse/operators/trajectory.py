@@ -12,7 +12,7 @@ from citypulse.functions.grid import DEFAULT_FACTOR, cell_degrees, coords_of, un
 from citypulse.functions.text import ntz_seconds
 from citypulse.operators.cleaning import clean_points, with_cell
 from citypulse.operators.ordering import with_running_number
-from citypulse.session import reliable_checkpoint
+from citypulse.session import scratch_table
 
 
 def cell_points(pings: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:
@@ -178,10 +178,11 @@ def stays(
     """
     # Read by four branches below: computed once (dedupe included) and
     # stored in the shared checkpoint folder.
-    pts = reliable_checkpoint(
+    pts = scratch_table(
         cell_points(pings, factor).select(
             "user_id", "ts", "cell", F.floor(ntz_seconds("ts") / bucket_seconds).alias("bucket")
-        )
+        ),
+        "points-of-stays",
     )
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
     per_user = Window.partitionBy("user_id").orderBy("bucket")
