@@ -10,6 +10,8 @@ of all pings does not skew it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +46,14 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     return best.select("user_id", "ts", *[F.col(f"_best.{c}").alias(c) for c in order]).select(*pings.columns)
 
 
-def clean_points(pings: DataFrame) -> DataFrame:
+def clean_points(pings: DataFrame, placed: Sequence[str] = ()) -> DataFrame:
     """Only what the grid jobs need: ``user_id, ts, lat, lon`` after dedupe.
 
-    Projecting first lets the Parquet scan read four of six columns.
+    Projecting first lets the Parquet scan read four of six columns.  Columns named in ``placed``
+    are kept too.  They must follow from ``ts``; rows already partitioned by them, or by ``ts``, are not shuffled again.
     """
-    return dedupe_pings(pings.select("user_id", "ts", "lat", "lon", "ingest_ts")).select(
-        "user_id", "ts", "lat", "lon"
-    )
+    best = usable_pings(pings).groupBy("ts", "user_id", *placed).agg(F.max(F.struct("ingest_ts", "lat", "lon")).alias("_best"))
+    return best.select(*placed, "user_id", "ts", "_best.lat", "_best.lon")
 
 
 def with_cell(points: DataFrame, factor: int = DEFAULT_FACTOR) -> DataFrame:

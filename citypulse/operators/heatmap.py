@@ -7,10 +7,11 @@ limit is the whole seconds ``d`` from the first to the last ping (so pings at
 the very last instant may fall in no window, and a single instant gives none)
 or a fixed horizon.
 
-All steps are counted in one aggregation: each ping is exploded into one row
-per step and grouped by ``(step, window, cell)``.  The per-group bounds are a
-tiny table (one row per group) that is broadcast; whole-input bounds are
-scalar subqueries, so neither needs a shuffle of the pings.
+The pings are shuffled once, by blocks of time that hold whole windows of every
+step.  Within its block a ping is freed of repeats and counted for each step by
+``(step, window, cell)``.  Blocks are dealt by ranges, so a result stored by hour has
+few files.  The per-group bounds are a tiny table (one row per group) that is broadcast;
+whole-input bounds are scalar subqueries, so neither needs a shuffle of the pings.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
+from math import lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,28 +73,30 @@ def _attach_bounds(points: DataFrame, pings_for_bounds: DataFrame, by: Sequence[
     return points.withColumn("t0", t0).withColumn("limit", limit)
 
 
-def window_counts(
-    cells: DataFrame,
-    bounds_source: DataFrame,
-    steps: Sequence[int] = DEFAULT_STEPS,
-    by: Sequence[str] = (),
-    horizon: int | None = None,
-    factor: int = DEFAULT_FACTOR,
+#: Columns that :func:`_in_blocks` adds.
+_PLACE = ("block", "t0", "limit")
+
+
+def _in_blocks(
+    pings: DataFrame, bounds_source: DataFrame, steps: Sequence[int], by: Sequence[str], horizon: int | None
 ) -> DataFrame:
-    """Count pings per ``(by..., step, window_start, cell)``.
+    """Deal rows with ``by..., ts`` by blocks of time that no window crosses."""
+    placed = _attach_bounds(pings, bounds_source, by, horizon)
+    block = F.floor(F.timestamp_diff("SECOND", F.col("t0"), F.col("ts")) / lcm(*steps))
+    return placed.withColumn("block", block).repartitionByRange(*by, "block")
 
-    ``cells`` holds ``by..., ts, cell``, and ``n`` where a row stands for several
-    pings; ``bounds_source`` holds ``by..., ts`` and defines ``t0`` and ``d`` of each group.
-    """
-    pts = _attach_bounds(cells, bounds_source, by, horizon)
+
+def _block_counts(cells: DataFrame, steps: Sequence[int], by: Sequence[str], factor: int) -> DataFrame:
+    """Count rows dealt by :func:`_in_blocks`, which need no further shuffle: ``(by..., block, step, window_start, lat, lon, n)``."""
     offset = F.timestamp_diff("SECOND", F.col("t0"), F.col("ts"))
     weight = F.col("n") if "n" in cells.columns else F.lit(1).cast("long")
-    exploded = pts.select(*by, "cell", "t0", "limit", weight.alias("n"), offset.alias("off"), _steps_col(steps).alias("step"))
+    exploded = cells.select(*by, *_PLACE, "cell", weight.alias("n"), offset.alias("off"), _steps_col(steps).alias("step"))
     k = F.floor(F.col("off") / F.col("step")).cast("long")
     bucketed = exploded.where(F.col("off") >= 0).withColumn("k", k).where(F.col("k") * F.col("step") < F.col("limit"))
-    counted = bucketed.groupBy(*by, "step", "k", "cell", "t0").agg(F.sum("n").alias("n"))
+    counted = bucketed.groupBy(*by, "block", "step", "k", "cell", "t0").agg(F.sum("n").alias("n"))
     return counted.select(
         *by,
+        "block",
         "step",
         F.timestamp_add("SECOND", F.col("k") * F.col("step"), F.col("t0")).alias("window_start"),
         cell_degrees(unpack_y("cell"), factor).alias("lat"),
@@ -101,6 +105,22 @@ def window_counts(
     )
 
 
+def window_counts(
+    cells: DataFrame,
+    bounds_source: DataFrame,
+    steps: Sequence[int] = DEFAULT_STEPS,
+    by: Sequence[str] = (),
+    horizon: int | None = None,
+    factor: int = DEFAULT_FACTOR,
+) -> DataFrame:
+    """Count pings per ``(by..., step, window_start, cell)``.
+
+    ``cells`` holds ``by..., ts, cell``, and ``n`` where a row stands for several
+    pings; ``bounds_source`` holds ``by..., ts`` and defines ``t0`` and ``d`` of each group.
+    """
+    return _block_counts(_in_blocks(cells, bounds_source, steps, by, horizon), steps, by, factor).drop("block")
+
+
 def heatmap(
     pings: DataFrame,
     steps: Sequence[int] = DEFAULT_STEPS,
@@ -116,6 +136,19 @@ def heatmap(
 
     Only pings from the first to before the second time of ``span`` are counted, but
     windows stay anchored at the first ping of all."""
+    return _heatmap_blocks(pings, steps, factor, by_hour, horizon, span).drop("block")
+
+
+def _heatmap_blocks(
+    pings: DataFrame,
+    steps: Sequence[int],
+    factor: int,
+    by_hour: bool,
+    horizon: int | None,
+    span: tuple[datetime | None, datetime | None] = (None, None),
+    clean: bool = False,
+) -> DataFrame:
+    """:func:`heatmap` with the ``block`` by which its rows are partitioned.  ``clean`` pings have no repeats."""
     bounds_source = usable_pings(pings).select("ts")
     start, end = span
     if start is not None:
@@ -125,13 +158,19 @@ def heatmap(
     if horizon is not None and not by_hour:
         end = bounds_source.select(F.timestamp_add("SECOND", F.lit(int(horizon)), F.min("ts"))).scalar()
         pings = pings.where(F.col("ts") < end)
-    points = with_cell(clean_points(pings), factor)
+    points = usable_pings(pings)
     by: list[str] = []
     if by_hour:
         points = points.withColumn("hour", hour_of("ts"))
         bounds_source = bounds_source.withColumn("hour", hour_of("ts"))
         by = ["hour"]
-    return window_counts(points, bounds_source, steps, by, horizon, factor)
+    if clean:
+        cells = _in_blocks(with_cell(points, factor).select(*by, "ts", "cell"), bounds_source, steps, by, horizon)
+    else:
+        points = points.select(*by, "user_id", "ts", "lat", "lon", "ingest_ts")
+        dealt = _in_blocks(points, bounds_source, steps, by, horizon)
+        cells = with_cell(clean_points(dealt, [*by, *_PLACE]), factor)
+    return _block_counts(cells, steps, by, factor)
 
 
 def window_grid(bounds: DataFrame, steps: Sequence[int] = DEFAULT_STEPS, by: Sequence[str] = ()) -> DataFrame:
@@ -201,21 +240,24 @@ def frame_cells(
     by_hour: bool = False,
     horizon: int | None = None,
     counts: DataFrame | None = None,
+    clean: bool = False,
 ) -> DataFrame:
     """One row per window, empty ones included: ``(by..., step, window_start,
     data)`` where ``data`` lists the window's cells as ``struct(a, c, o)``
     (latitude, count, longitude) sorted by ``(a, o)``.  ``counts`` may hold what
-    :func:`heatmap` has already found for the same pings."""
+    :func:`heatmap` has already found for the same pings.  ``clean`` pings have no repeats."""
     bounds, by = _bounds(pings, by_hour, horizon)
     if counts is None:
-        counts = heatmap(pings, steps, factor, by_hour=by_hour, horizon=horizon)
-    packed = counts.groupBy(*by, "step", "window_start").agg(
+        counts = _heatmap_blocks(pings, steps, factor, by_hour, horizon, clean=clean)
+    # A window lies in one block, so grouping by both moves no rows.
+    block = [c for c in counts.columns if c == "block"]
+    packed = counts.groupBy(*by, *block, "step", "window_start").agg(
         F.sort_array(F.collect_list(F.struct(F.col("lat").alias("a"), F.col("lon").alias("o"), F.col("n").alias("c")))).alias(
             "_cells"
         )
     )
     grid = window_grid(bounds, steps, by)
-    framed = grid.join(packed, [*by, "step", "window_start"], "left")
+    framed = grid.join(packed.drop(*block), [*by, "step", "window_start"], "left")
     data = F.transform(
         F.coalesce(F.col("_cells"), F.array().cast("array<struct<a:double,o:double,c:long>>")),
         lambda e: F.struct(e["a"].alias("a"), e["c"].alias("c"), e["o"].alias("o")),
@@ -230,11 +272,12 @@ def heatmap_frames(
     by_hour: bool = False,
     horizon: int | None = None,
     counts: DataFrame | None = None,
+    clean: bool = False,
 ) -> DataFrame:
     """One JSON frame per window: ``id = <step>s<window start>`` and
     ``data = {"data":[{"a":lat,"c":n,"o":lon},...]}`` (``{"data":[]}`` when
-    the window is empty).  ``counts`` as in :func:`frame_cells`."""
-    frames = frame_cells(pings, steps, factor, by_hour, horizon, counts)
+    the window is empty).  ``counts`` and ``clean`` as in :func:`frame_cells`."""
+    frames = frame_cells(pings, steps, factor, by_hour, horizon, counts, clean)
     by = ["hour"] if by_hour else []
     return frames.select(
         *by, frame_id("step", "window_start").alias("id"), F.to_json(F.struct(F.col("data").alias("data"))).alias("data")

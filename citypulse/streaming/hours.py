@@ -112,12 +112,13 @@ def closed_hours_job(
             .withColumn("hour", hour)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        counted = counted.persist()
         counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "hour", "batch_id"
         ).parquet(staged_path)
-        counted.select("hour").distinct().write.mode("overwrite").parquet(f"{hours_path}/batch_id={batch_id}")
-        counted.unpersist()
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
+        # Both are partition columns, so this reads no pings.
+        staged_hours = staged.where(F.col("batch_id") == batch_id).select("hour").distinct()
+        staged_hours.write.mode("overwrite").parquet(f"{hours_path}/batch_id={batch_id}")
 
         clock = spark.read.parquet(f"{progress_path}/batch_id={batch_id}").first()[0]
         if clock is None:
@@ -130,7 +131,6 @@ def closed_hours_job(
         new_hours = [r["hour"] for r in closed.collect()]
         if not new_hours:
             return
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
         ready = staged.where(F.col("hour").isin(new_hours)).drop("hour", "batch_id")
         result = compute(ready)
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(
