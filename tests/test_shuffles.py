@@ -3,6 +3,8 @@
 import re
 
 from citypulse.operators import heatmap as hm
+from citypulse.operators.cleaning import clean_points
+from citypulse.plans.mining import hourly_baskets
 from citypulse.sources.tables import read_table
 
 
@@ -17,3 +19,9 @@ def test_an_hourly_heatmap_shuffles_pings_once(spark, sf0001):
     pings = read_table(spark, sf0001, "pings")
     # The other shuffle is that of the first and last time of every hour.
     assert _shuffled_by(hm.heatmap(pings, by_hour=True)) == ["hour", "hour, block"]
+
+
+def test_clean_pings_are_not_cleaned_again(spark, sf0001):
+    points = clean_points(read_table(spark, sf0001, "pings")).checkpoint()
+    assert _shuffled_by(hourly_baskets(points, clean=True)) == ["g, user_id"]
+    assert "user_id" not in " ".join(_shuffled_by(hm.heatmap_frames(points, by_hour=True, clean=True)))
