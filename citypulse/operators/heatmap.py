@@ -8,9 +8,10 @@ the very last instant may fall in no window, and a single instant gives none)
 or a fixed horizon.
 
 The pings are shuffled once, by blocks of time that hold whole windows of every
-step.  Within its block a ping is freed of repeats and counted for each step by
-``(step, window, cell)``.  Blocks are dealt by ranges, so a result stored by hour has
-few files.  The per-group bounds are a tiny table (one row per group) that is broadcast;
+step.  Within its block a ping is freed of repeats and counted by the shortest time that
+makes up every step, and these counts are summed by ``(step, window, cell)``.  A group such as
+an hour has only as many blocks as its pings need, so a result stored by hour has few
+files.  The per-group bounds are a tiny table (one row per group) that is broadcast;
 whole-input bounds are scalar subqueries, so neither needs a shuffle of the pings.
 """
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
-from math import lcm
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +35,18 @@ DEFAULT_STEPS = (5, 10, 15)
 DEFAULT_HORIZON = 4 * 3600
 #: Windows generated per task when the windows of a long input are listed.
 _WINDOW_BLOCK = 4096
+#: About how many pings of a group make one block of time.
+_BLOCK_PINGS = 250_000
 
 
 def _steps_col(steps: Sequence[int]) -> Column:
     return F.explode(F.array(*[F.lit(int(s)).cast("long") for s in steps]))
 
 
-def time_bounds(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """First and last ping time per group and the whole seconds between."""
+def time_bounds(pings: DataFrame, by: Sequence[str] = (), *others: Column) -> DataFrame:
+    """First and last ping time per group and the whole seconds between, with ``others`` found beside them."""
     grouped = pings.groupBy(*by) if by else pings.groupBy()
-    return grouped.agg(F.min("ts").alias("t0"), F.max("ts").alias("t1")).withColumn(
+    return grouped.agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"), *others).withColumn(
         "duration", F.timestamp_diff("SECOND", F.col("t0"), F.col("t1"))
     )
 
@@ -54,14 +57,18 @@ def hourly_time_bounds(pings: DataFrame) -> DataFrame:
     return time_bounds(usable_pings(pings).select(hour_of("ts").alias("hour"), "ts"), ["hour"])
 
 
-def _attach_bounds(points: DataFrame, pings_for_bounds: DataFrame, by: Sequence[str], horizon: int | None) -> DataFrame:
-    """Attach ``t0`` and ``limit`` to every point."""
+def _attach_bounds(
+    points: DataFrame, pings_for_bounds: DataFrame, by: Sequence[str], horizon: int | None, unit: int
+) -> DataFrame:
+    """Attach ``t0``, ``limit`` and the ``length`` of a block, a multiple of ``unit`` seconds, to every point."""
     if by:
-        bounds = time_bounds(pings_for_bounds, by)
+        bounds = time_bounds(pings_for_bounds, by, F.count("*").alias("pings"))
         limit = F.lit(int(horizon)).cast("long") if horizon is not None else F.col("duration")
+        units = F.floor(F.col("duration") / unit) + 1
+        length = F.greatest(F.floor(units * _BLOCK_PINGS / F.col("pings")), F.lit(1)) * unit
         # One row per group (a clock hour or a request): small and bounded by
         # the time span, so it is broadcast instead of shuffling the pings.
-        bounds = bounds.select(*by, "t0", limit.alias("limit"))
+        bounds = bounds.select(*by, "t0", limit.alias("limit"), length.alias("length"))
         return points.join(F.broadcast(bounds), list(by))
     t0 = pings_for_bounds.select(F.min("ts")).scalar()
     if horizon is not None:
@@ -70,7 +77,7 @@ def _attach_bounds(points: DataFrame, pings_for_bounds: DataFrame, by: Sequence[
         limit = pings_for_bounds.select(
             F.timestamp_diff("SECOND", F.min("ts"), F.max("ts"))
         ).scalar()
-    return points.withColumn("t0", t0).withColumn("limit", limit)
+    return points.withColumn("t0", t0).withColumn("limit", limit).withColumn("length", F.lit(unit))
 
 
 #: Columns that :func:`_in_blocks` adds.
@@ -81,18 +88,21 @@ def _in_blocks(
     pings: DataFrame, bounds_source: DataFrame, steps: Sequence[int], by: Sequence[str], horizon: int | None
 ) -> DataFrame:
     """Deal rows with ``by..., ts`` by blocks of time that no window crosses."""
-    placed = _attach_bounds(pings, bounds_source, by, horizon)
-    block = F.floor(F.timestamp_diff("SECOND", F.col("t0"), F.col("ts")) / lcm(*steps))
-    return placed.withColumn("block", block).repartitionByRange(*by, "block")
+    placed = _attach_bounds(pings, bounds_source, by, horizon, lcm(*steps))
+    block = F.floor(F.timestamp_diff("SECOND", F.col("t0"), F.col("ts")) / F.col("length"))
+    return placed.withColumn("block", block).drop("length").repartition(*by, "block")
 
 
 def _block_counts(cells: DataFrame, steps: Sequence[int], by: Sequence[str], factor: int) -> DataFrame:
     """Count rows dealt by :func:`_in_blocks`, which need no further shuffle: ``(by..., block, step, window_start, lat, lon, n)``."""
     offset = F.timestamp_diff("SECOND", F.col("t0"), F.col("ts"))
     weight = F.col("n") if "n" in cells.columns else F.lit(1).cast("long")
-    exploded = cells.select(*by, *_PLACE, "cell", weight.alias("n"), offset.alias("off"), _steps_col(steps).alias("step"))
-    k = F.floor(F.col("off") / F.col("step")).cast("long")
-    bucketed = exploded.where(F.col("off") >= 0).withColumn("k", k).where(F.col("k") * F.col("step") < F.col("limit"))
+    # Windows of every step are made up of whole units.
+    unit = gcd(*steps)
+    units = cells.select(*by, *_PLACE, "cell", weight.alias("n"), F.floor(offset / unit).alias("unit")).where(F.col("unit") >= 0)
+    units = units.groupBy(*by, *_PLACE, "unit", "cell").agg(F.sum("n").alias("n"))
+    k = F.floor(F.col("unit") * unit / F.col("step")).cast("long")
+    bucketed = units.withColumn("step", _steps_col(steps)).withColumn("k", k).where(F.col("k") * F.col("step") < F.col("limit"))
     counted = bucketed.groupBy(*by, "block", "step", "k", "cell", "t0").agg(F.sum("n").alias("n"))
     return counted.select(
         *by,

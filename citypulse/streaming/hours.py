@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -101,20 +101,23 @@ def closed_hours_job(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         hour = hour_of("ts")
         close = F.timestamp_add("SECOND", F.lit(3600 + lateness), hour)
-        latest = batch.agg(F.max("ingest_ts").alias("max_ingest"))
-        if batch_id:
-            latest = latest.union(spark.read.parquet(f"{progress_path}/batch_id={batch_id - 1}")).agg(F.max("max_ingest").alias("max_ingest"))
-        latest.write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
         late = usable_pings(batch).where(F.col("ingest_ts") >= close).withColumn("hour", hour)
         late.write.mode("overwrite").parquet(f"{work_dir}/late/batch_id={batch_id}")
+        # The latest arrival is noted while the pings are stored, not by reading the batch once more.
+        arrived = Observation()
         counted = (
-            batch.where(F.col("ts").isNotNull() & (F.col("ingest_ts") < close))
+            batch.observe(arrived, F.max("ingest_ts").cast("string").alias("latest"))
+            .where(F.col("ts").isNotNull() & (F.col("ingest_ts") < close))
             .withColumn("hour", hour)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
         counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "hour", "batch_id"
         ).parquet(staged_path)
+        latest = spark.range(1).select(F.lit(arrived.get.get("latest")).cast("timestamp_ntz").alias("max_ingest"))
+        if batch_id:
+            latest = latest.union(spark.read.parquet(f"{progress_path}/batch_id={batch_id - 1}")).agg(F.max("max_ingest").alias("max_ingest"))
+        latest.write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
         staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
         # Both are partition columns, so this reads no pings.
         staged_hours = staged.where(F.col("batch_id") == batch_id).select("hour").distinct()
