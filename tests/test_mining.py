@@ -172,6 +172,22 @@ def test_closed_itemsets_give_every_frequent_set(spark):
     assert derived == brute_itemsets(BASKETS, 0.2)
 
 
+def test_closed_sets_are_the_same_by_level_and_by_subtree(spark):
+    """Sixteen long baskets with hundreds of closed sets, found by level, in tasks of their own, and by both."""
+    rng = random.Random(11)
+    baskets = [(str(i), [item for item in range(16) if rng.random() < 0.75]) for i in range(16)]
+    rows = spark.createDataFrame(baskets, "user_id string, items array<long>")
+
+    def found(most):
+        sets = mn.closed_itemsets(rows, 0.2, confidence=0.7, subtree_baskets=most).collect()
+        assert len({tuple(r["items"]) for r in sets}) == len(sets)
+        return {(tuple(r["items"]), r["freq"], tuple(map(tuple, r["rules"]))) for r in sets}
+
+    by_level = found(0)
+    assert len(by_level) > 500
+    assert found(11) == found(16) == by_level
+
+
 def test_closed_sets_carry_their_rules(spark):
     baskets = [[1, 2, 3], [1, 2, 3, 4], [1, 2], [2, 3, 4], [1, 2, 3, 4], [5]]
     rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(baskets)], "user_id string, items array<long>")
